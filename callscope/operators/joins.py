@@ -159,6 +159,12 @@ def attach_ticket(
     return df.join(tickets, F.col(phone) == F.col("_ticket_phone"), "left").drop("_ticket_phone")
 
 
+def list_priority(shard, shards: Sequence[int] = MERCHANT_SHARDS):
+    """Position of ``shard`` in the priority order (0 wins); NULL for lists outside it."""
+    order = F.create_map(*[x for pos, sh in enumerate(shards) for x in (F.lit(sh).cast("long"), F.lit(pos))])
+    return F.element_at(order, shard.cast("long"))
+
+
 def merchant_weights(
     merchant_history: DataFrame,
     keys: DataFrame | None = None,
@@ -179,12 +185,9 @@ def merchant_weights(
     The per-account arrays hold one entry per list, so they are bounded by
     the number of lists however hot an account is.
     """
-    prio = F.lit(None).cast("int")
-    for pos, shard in reversed(list(enumerate(shards))):
-        prio = F.when(F.col("shard") == F.lit(shard), F.lit(pos)).otherwise(prio)
-    mh = merchant_history.where(F.col("accountcode").isNotNull()).select(
-        "accountcode", "merchantid", prio.alias("prio")
-    ).where(F.col("prio").isNotNull())
+    mh = merchant_history.where(F.col("accountcode").isNotNull() & F.col("shard").isin(list(shards))).select(
+        "accountcode", "merchantid", list_priority(F.col("shard"), shards).alias("prio")
+    )
     mh = _restrict(mh, "accountcode", keys, "accountcode")
 
     values = mh.groupBy("accountcode", "prio", "merchantid").agg(F.count(F.lit(1)).alias("c"))
@@ -231,13 +234,9 @@ def merchant_weights(
 
 def merchant_fanout(merchant_history: DataFrame, shards: Sequence[int] = MERCHANT_SHARDS) -> DataFrame:
     """Per account: lead rows over the lists, lists matched, and prod_i max(1, n_i)."""
-    prio = F.lit(None).cast("int")
-    for pos, shard in reversed(list(enumerate(shards))):
-        prio = F.when(F.col("shard") == F.lit(shard), F.lit(pos)).otherwise(prio)
     per_list = (
-        merchant_history.where(F.col("accountcode").isNotNull())
-        .select("accountcode", prio.alias("prio"))
-        .where(F.col("prio").isNotNull())
+        merchant_history.where(F.col("accountcode").isNotNull() & F.col("shard").isin(list(shards)))
+        .select("accountcode", list_priority(F.col("shard"), shards).alias("prio"))
         .groupBy("accountcode", "prio")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -36,7 +36,7 @@ from callscope.functions.text import (
     ticket_fallback,
 )
 from callscope.functions.times import day_stamp, full_text, seconds_text
-from callscope.operators.filters import INBOUND_OUTBOUND, not_of_type, of_types
+from callscope.operators.filters import INBOUND_OUTBOUND, not_of_type, of_types, on_days
 from callscope.operators.joins import (
     WEIGHT,
     attach_agent,
@@ -67,11 +67,17 @@ DISPOSITION_COLUMNS: list[str] = DAILY_COLUMNS + ["Disposition Type", "Dispositi
 START = "_call_start"
 
 
-def _match_keys(pairs: DataFrame, days) -> DataFrame | None:
-    """The pairs themselves when one day is reported: lead and CRM tables are then
-    cut down to that day's phones and accounts before they are aggregated. Over
-    many days the cut would select nearly everything and only add a shuffle."""
-    return pairs if days is not None and len(days) == 1 else None
+def _match_keys(calls: DataFrame, days) -> DataFrame | None:
+    """The report day's calls when one day is reported, else None.
+
+    Lead and CRM tables are then cut down to that day's phones and accounts
+    (a semi-join against a small, broadcast key set) before they are
+    aggregated, so a daily run never shuffles whole lead lists. Over many
+    days the cut would select nearly everything and only add work.
+    """
+    if days is None or len(days) != 1:
+        return None
+    return on_days(calls, "callstartdate", days)
 
 
 def _days(days: Iterable | None) -> list | None:
@@ -88,11 +94,12 @@ def daily_weighted(
     """report_day, the daily manifest columns and ``weight``; all days when ``days`` is None."""
     tables.need("calls", "recordings", "agents", "campaigns", "language_history")
     days = _days(days)
-    pairs = recording_call_pairs(of_types(tables.calls, types), tables.recordings, days, as_of)
+    calls = of_types(tables.calls, types)
+    pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
     rows = with_unit_weight(pairs)
     rows = attach_agent(rows, tables.agents)
     rows = attach_campaign(rows, tables.campaigns)
-    rows = attach_history_weight(rows, tables.language_history, keys=_match_keys(pairs, days))
+    rows = attach_history_weight(rows, tables.language_history, keys=_match_keys(calls, days))
     b = blank_if_missing
     return rows.select(
         "report_day",
@@ -124,10 +131,11 @@ def merchant_weighted(
     """report_day, the merchant manifest columns and ``weight``; all days when ``days`` is None."""
     tables.need("calls", "recordings", "agents", "merchant_history")
     days = _days(days)
-    pairs = recording_call_pairs(not_of_type(tables.calls, "IN"), tables.recordings, days, as_of)
+    calls = not_of_type(tables.calls, "IN")
+    pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
     rows = with_unit_weight(pairs)
     rows = attach_agent(rows, tables.agents)
-    rows = attach_merchant_weight(rows, tables.merchant_history, keys=_match_keys(pairs, days))
+    rows = attach_merchant_weight(rows, tables.merchant_history, keys=_match_keys(calls, days))
     b = blank_if_missing
     return rows.select(
         "report_day",
@@ -158,8 +166,9 @@ def disposition_weighted(
     """report_day, the disposition manifest columns, the raw call start and ``weight``."""
     tables.need("calls", "recordings", "agents", "campaigns", "dispositions", "crm", "language_history")
     days = _days(days)
-    pairs = recording_call_pairs(of_types(tables.calls, INBOUND_OUTBOUND), tables.recordings, days, as_of)
-    keys = _match_keys(pairs, days)
+    calls = of_types(tables.calls, INBOUND_OUTBOUND)
+    pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
+    keys = _match_keys(calls, days)
     rows = with_unit_weight(pairs)
     rows = attach_ticket(rows, tables.crm, keys=keys)
     rows = attach_disposition(rows, tables.dispositions)
