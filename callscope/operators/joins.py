@@ -270,15 +270,18 @@ def with_unit_weight(df: DataFrame) -> DataFrame:
     return df.withColumn(WEIGHT, F.lit(1).cast("long"))
 
 
-def expand_weights(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
+def expand_weights(df: DataFrame, weight: str = WEIGHT, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Turn each row with ``weight`` w into w identical rows, dropping the weight.
 
-    Copies are generated in chunks of at most :data:`EXPAND_CHUNK`, so no
-    single array is ever as large as a big fan-out.
+    Copies are generated lazily in chunks of at most ``chunk``, so memory
+    stays bounded however large a fan-out gets. Rows stay in the task that
+    joined them: skewed join keys are split across tasks by adaptive skew
+    handling before this point, and splitting single rows further would cost
+    a second pass over the whole join.
     """
     w = F.col(weight)
-    chunks = F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("div", w - 1, F.lit(EXPAND_CHUNK))))
+    chunks = F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("div", w - 1, F.lit(chunk))))
     chunked = df.where(w > 0).select("*", chunks.alias("_chunk"))
-    size = F.least(F.lit(EXPAND_CHUNK).cast("long"), w - F.col("_chunk") * EXPAND_CHUNK)
+    size = F.least(F.lit(chunk).cast("long"), w - F.col("_chunk") * chunk)
     copies = F.explode(F.sequence(F.lit(1).cast("long"), size))
     return chunked.select("*", copies.alias("_copy")).drop("_chunk", "_copy", weight)

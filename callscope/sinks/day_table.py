@@ -17,9 +17,14 @@ PARTITION = "report_day"
 
 
 def replace_days(df: DataFrame, table: str, partition: str = PARTITION) -> None:
-    """Replace the days present in ``df`` in the Parquet table at ``table``."""
+    """Replace the days present in ``df`` in the Parquet table at ``table``.
+
+    A rebalance on the day lets adaptive execution gather each day into few
+    files while splitting a day too large for one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(table)
