@@ -24,7 +24,7 @@ from callscope.plans import audits, columns, lookups, manifests, profiles, selec
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
-from callscope.sinks.day_table import quarantine, read_days, replace_days
+from callscope.sinks.day_table import day_table_schema, quarantine, read_days, replace_days
 from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, schema_report, table_path
 from callscope.streaming import manifests as streams
 
@@ -164,26 +164,28 @@ def disposition_manifest(spark: SparkSession, tables_dir, day=DEFAULT_DAY, vendo
     return manifests.disposition_manifest(_tables(spark, tables_dir, DISPOSITION_TABLES), day, vendor)
 
 
+def _write_and_read_days(spark: SparkSession, df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    replace_days(df, table)
+    return read_days(spark, table, day_table_schema(df)).select("report_day", *[F.col(f"`{c}`") for c in columns])
+
+
 def daily_manifest_backfill(
     spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR, out_root: str | None = None
 ) -> DataFrame:
-    """Every day's daily manifest with report_day in front; with ``out_root`` also written one folder per day."""
+    """Rebuild the daily manifest of ``days`` (every call day when None) into a table with one
+    folder per report day under ``out_root`` and return it; a failed day can be rerun alone
+    with ``days=[day]``, which replaces only that day."""
     df = manifests.daily_backfill(_tables(spark, tables_dir, DAILY_TABLES), days, vendor)
-    if out_root:
-        replace_days(df, out_root)
-        return read_days(spark, out_root).select("report_day", *DAILY_COLUMNS)
-    return df
+    return _write_and_read_days(spark, df, _out(spark, out_root, "daily_manifest_backfill"), DAILY_COLUMNS)
 
 
 def merchant_manifest_backfill(
     spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR, out_root: str | None = None
 ) -> DataFrame:
-    """Every day's merchant manifest with report_day in front; with ``out_root`` also written one folder per day."""
+    """Rebuild the merchant manifest of ``days`` into a table with one folder per report day (see
+    :func:`daily_manifest_backfill`)."""
     df = manifests.merchant_backfill(_tables(spark, tables_dir, MERCHANT_TABLES), days, vendor)
-    if out_root:
-        replace_days(df, out_root)
-        return read_days(spark, out_root).select("report_day", *MERCHANT_COLUMNS)
-    return df
+    return _write_and_read_days(spark, df, _out(spark, out_root, "merchant_manifest_backfill"), MERCHANT_COLUMNS)
 
 
 def manifest_day_replace(
@@ -197,8 +199,7 @@ def manifest_day_replace(
     table, replacing exactly those days, and return the whole table."""
     table = table or os.path.join(work_folder(spark, "manifest_day_replace"), "daily_manifest")
     df = manifests.daily_backfill(_tables(spark, tables_dir, DAILY_TABLES), days, vendor)
-    replace_days(df, table)
-    return read_days(spark, table).select("report_day", *DAILY_COLUMNS)
+    return _write_and_read_days(spark, df, table, DAILY_COLUMNS)
 
 
 # --- CSV exports ------------------------------------------------------------------
@@ -286,12 +287,13 @@ def recording_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatchable_rows(spark: SparkSession, tables_dir: str, out_table: str | None = None) -> DataFrame:
-    """Quarantine rows that can never pair; written to ``out_table`` when given."""
+    """Quarantine rows that can never pair into their own table (``out_table``) and return it.
+
+    The inputs are only read."""
     df = audits.unmatchable_rows(_table(spark, tables_dir, "calls"), _table(spark, tables_dir, "recordings"))
-    if out_table:
-        quarantine(df, out_table)
-        return spark.read.parquet(out_table)
-    return df
+    out_table = out_table or os.path.join(work_folder(spark, "unmatchable_rows"), "quarantine")
+    quarantine(df, out_table)
+    return spark.read.schema(df.schema).parquet(out_table)
 
 
 def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ so restarts never duplicate rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 PARTITION = "report_day"
 
@@ -36,9 +37,21 @@ def write_days(df: DataFrame, table: str, partition: str = PARTITION) -> None:
     replace_days(df, table, partition)
 
 
-def read_days(spark: SparkSession, table: str) -> DataFrame:
-    """Read a day-partitioned table back; ``report_day`` is a date column."""
-    return spark.read.option("basePath", table).parquet(table)
+def read_days(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """Read a day-partitioned table back; ``report_day`` is a date column.
+
+    With ``schema`` (the written columns, ``report_day`` included) a table
+    without any day yet reads as empty instead of failing.
+    """
+    reader = spark.read.option("basePath", table)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(table)
+
+
+def day_table_schema(df: DataFrame, partition: str = PARTITION) -> StructType:
+    """The schema a day table written from ``df`` reads back with."""
+    return StructType([f for f in df.schema.fields if f.name != partition] + [StructField(partition, DateType(), True)])
 
 
 def quarantine(df: DataFrame, table: str) -> None:

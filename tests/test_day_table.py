@@ -50,3 +50,8 @@ def test_backfill_writes_one_folder_per_day(spark, scratch):
     days = {r.report_day for r in df.select("report_day").distinct().collect()}
     folders = {d for d in os.listdir(out) if d.startswith("report_day=")}
     assert folders == {f"report_day={d.isoformat()}" for d in days}
+
+
+def test_backfill_of_a_day_without_rows_is_empty(spark, scratch):
+    df = jobs.daily_manifest_backfill(spark, tables_dir("sf0.001"), days=[dt.date(2023, 6, 1)], out_root=os.path.join(scratch, "none"))
+    assert df.count() == 0 and df.columns[0] == "report_day"
