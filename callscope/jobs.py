@@ -468,9 +468,10 @@ def streaming_disposition_manifest(
     )
     tables = streams.with_streams(_static_tables(spark, tables_dir, DISPOSITION_TABLES), calls, recs)
     table = os.path.join(out_root, "table")
-    q = streams.append_by_day(streams.disposition_manifest_stream(tables, vendor), table, os.path.join(out_root, "checkpoint"))
+    stream = streams.disposition_manifest_stream(tables, vendor)
+    q = streams.append_by_day(stream, table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).select(*stream.columns)
 
 
 def streaming_call_counts(
