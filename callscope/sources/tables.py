@@ -64,6 +64,28 @@ def compare_schema(name: str, actual: T.StructType) -> tuple[list[str], list[str
     return missing, mistyped
 
 
+def conform_types(df: DataFrame, name: str) -> DataFrame:
+    """Select the declared columns of ``name`` with their declared types.
+
+    Values that do not convert (for example duration text that is not a
+    whole number, from a CSV or JDBC extract) become NULL instead of failing
+    the run; missing columns raise :class:`SchemaMismatch`.
+    """
+    missing = [c for c, _ in DECLARED[name] if c not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing [{','.join(missing)}]")
+    out = []
+    for c, t in DECLARED[name]:
+        src = F.col(c)
+        if df.schema[c].dataType == t:
+            out.append(src)
+        elif isinstance(t, T.LongType) and isinstance(df.schema[c].dataType, T.StringType):
+            out.append(src.try_cast("double").try_cast("long").alias(c))
+        else:
+            out.append(src.try_cast(t).alias(c))
+    return df.select(*out)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

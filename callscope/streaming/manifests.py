@@ -86,11 +86,19 @@ def disposition_manifest_stream(tables: CallTables, vendor: str = DEFAULT_VENDOR
     return rows.select("report_day", *[F.col(f"`{c}`").alias(c.replace(" ", "_")) for c in DISPOSITION_COLUMNS])
 
 
-def append_by_day(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, query_name: str | None = None):
+def append_by_day(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    query_name: str | None = None,
+    interval: str = "1 minute",
+):
     """Start appending ``stream`` to the Parquet table at ``table``, partitioned by report_day.
 
     With ``available_now`` the query processes everything that has arrived
-    and stops (a scheduled catch-up run); otherwise it keeps running.
+    and stops (a scheduled catch-up run); otherwise it keeps running, one
+    micro-batch per ``interval``.
     """
     writer = (
         stream.writeStream.format("parquet")
@@ -100,7 +108,7 @@ def append_by_day(stream: DataFrame, table: str, checkpoint: str, available_now:
     )
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start(table)
 
 

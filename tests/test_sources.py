@@ -38,3 +38,14 @@ def test_changed_source_is_reported_and_stops_the_run(spark, scratch):
         require_valid_inputs(spark, bad, jobs.DAILY_TABLES)
     with pytest.raises(SchemaMismatch):
         load_tables(spark, bad, jobs.DAILY_TABLES)
+
+
+def test_conform_types_on_text_extract(spark):
+    from callscope.sources.tables import conform_types
+
+    # Made-up text rows, as a CSV extract of the call table would deliver them.
+    rows = [("u1", "A1", "OUT", "12.9", "555", "2024-01-15 09:05:07.12", "3", "1", "2", "0800"), ("u2", "A2", "IN", "abc", None, "bad", "", None, None, None)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("uniqueid", "accountcode", "calltype", "callduration", "phonenumber", "callstartdate", "agentid", "campid", "dispoid", "dnis")))
+    out = conform_types(df, "calls").collect()
+    assert out[0].callduration == 12 and out[0].agentid == 3 and str(out[0].callstartdate) == "2024-01-15 09:05:07.120000"
+    assert out[1].callduration is None and out[1].callstartdate is None and out[1].agentid is None

@@ -77,3 +77,33 @@ def test_streaming_call_counts_survive_a_stop(spark, scratch):
     for r in calls.select("callstartdate", "calltype").collect():
         want[(r.callstartdate.date() if r.callstartdate else None, r.calltype)] += 1
     assert {(r.call_day, r.calltype): r.calls for r in got.collect()} == dict(want)
+
+
+def test_stream_stopped_mid_run_resumes_exactly(spark, scratch):
+    from callscope.sources.tables import load_tables as load
+    from callscope.streaming import manifests as streams
+
+    src = tables_dir("sf0.001")
+    calls_in, recs_in = os.path.join(scratch, "c"), os.path.join(scratch, "r")
+    _arrive(_split(spark, src, "calls", scratch, 6), calls_in)
+    _arrive(_split(spark, src, "recordings", scratch, 6), recs_in)
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
+
+    def start(available_now):
+        static = load(spark, src, ("agents", "campaigns", "language_history"))
+        tables = streams.with_streams(
+            static,
+            streams.read_stream(spark, calls_in, "calls", max_files_per_trigger=1),
+            streams.read_stream(spark, recs_in, "recordings", max_files_per_trigger=1),
+        )
+        return streams.append_by_day(streams.daily_manifest_stream(tables), table, ckpt, available_now=available_now, interval="200 milliseconds")
+
+    q = start(False)
+    deadline = time.time() + 120
+    while time.time() < deadline and len([p for p in q.recentProgress if p["numInputRows"] > 0]) < 2:
+        time.sleep(0.2)
+    q.stop()
+    start(True).awaitTermination()
+    want = _bag(manifests.daily_backfill(load(spark, src, jobs.DAILY_TABLES)))
+    got = _bag(spark.read.parquet(table).select("report_day", *manifests.DAILY_COLUMNS))
+    assert got == want
