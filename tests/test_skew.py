@@ -50,7 +50,7 @@ def _tables(spark):
     agents = [(a, f"agent {a}") for a in range(7)]
     campaigns = [(c, f"campaign {c}") for c in range(5)]
     history = [(k, k % 7, "9999999999" if k < 3 else f"555{k:04d}", None) for k in range(300)]
-    merchant = [(k, k % 10, "HOT" if k % 4 == 0 else f"AC{k}", f"M{k % 13}" if k % 5 else None, None) for k in range(400)]
+    merchant = [(k, k % 10 if k % 3 else 0, "HOT" if k % 3 == 0 else f"AC{k}", f"M{k % 13}" if k % 5 else None, None) for k in range(400)]
     def mk(name, rows):
         return spark.createDataFrame(rows, declared_schema(name))
 
