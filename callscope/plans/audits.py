@@ -52,10 +52,18 @@ def unrecorded_calls(calls: DataFrame, recordings: DataFrame, days: Iterable | N
 
 
 def orphan_recordings(calls: DataFrame, recordings: DataFrame, days: Iterable | None = None) -> DataFrame:
-    """Recordings of a day with no call of their account starting that day (NULL accounts always)."""
+    """Recordings of a day with no call of their account starting that day (NULL accounts always).
+
+    ``days`` defaults to every day on which some call starts; recordings
+    logged on other days (late ones past the last call) are not reported.
+    """
     r = _recording_days(recordings, days)
+    call_days = _call_days(calls, days)
+    if days is None:
+        active = call_days.select(F.col("report_day").alias("_active_day")).distinct()
+        r = r.join(active, F.col("report_day") == F.col("_active_day"), "left_semi")
     started = (
-        _call_days(calls, days)
+        call_days
         .where(F.col("accountcode").isNotNull())
         .select(F.col("accountcode").alias("_c_account"), F.col("report_day").alias("_c_day"))
         .distinct()
