@@ -471,7 +471,7 @@ def streaming_disposition_manifest(
     stream = streams.disposition_manifest_stream(tables, vendor)
     q = streams.append_by_day(stream, table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(table).select(*stream.columns)
+    return spark.read.parquet(table).select(*[F.col(f"`{c}`") for c in stream.columns])
 
 
 def streaming_call_counts(
