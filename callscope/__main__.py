@@ -24,7 +24,7 @@ def main(argv=None) -> None:
     p.add_argument("--master", default=None)
     p.add_argument("--show", type=int, default=20)
     a = p.parse_args(argv)
-    spark = build_session(a.master) if a.master else build_session()
+    spark = build_session(a.master)
     fn = getattr(jobs, a.job)
     params = inspect.signature(fn).parameters
     kwargs = {}

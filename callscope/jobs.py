@@ -188,6 +188,15 @@ def merchant_manifest_backfill(
     return _write_and_read_days(spark, df, _out(spark, out_root, "merchant_manifest_backfill"), MERCHANT_COLUMNS)
 
 
+def disposition_manifest_backfill(
+    spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR, out_root: str | None = None
+) -> DataFrame:
+    """Rebuild the disposition manifest of ``days`` into a table with one folder per report day (see
+    :func:`daily_manifest_backfill`); within a day, readers order rows by CREATED."""
+    df = manifests.disposition_backfill(_tables(spark, tables_dir, DISPOSITION_TABLES), days, vendor)
+    return _write_and_read_days(spark, df, _out(spark, out_root, "disposition_manifest_backfill"), DISPOSITION_COLUMNS)
+
+
 def manifest_day_replace(
     spark: SparkSession,
     tables_dir,

@@ -31,13 +31,25 @@ def recommended_conf() -> dict[str, str]:
     return dict(RECOMMENDED_CONF)
 
 
-def build_session(master: str = "local[*]", app: str = "callscope", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session for local runs and tests, with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(
+    master: str | None = None, app: str = "callscope", shuffle_partitions: int | None = None, extra: dict | None = None
+) -> SparkSession:
+    """A session with the recommended settings.
+
+    Without ``master`` the session joins whatever cluster the launcher
+    (spark-submit) configured; with a ``local[...]`` master it is set up for
+    a single machine (few shuffle partitions, no web UI).
+    """
+    builder = SparkSession.builder.appName(app)
     conf = recommended_conf()
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf["spark.ui.enabled"] = "false"
-    conf["spark.ui.showConsoleProgress"] = "false"
+    if master:
+        builder = builder.master(master)
+    if master and master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
+        conf["spark.ui.enabled"] = "false"
+        conf["spark.ui.showConsoleProgress"] = "false"
+    elif shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
