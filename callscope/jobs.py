@@ -435,6 +435,7 @@ def streaming_daily_manifest(
     table = os.path.join(out_root, "table")
     q = streams.append_by_day(streams.daily_manifest_stream(tables, vendor), table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
+    streams.release(tables)
     return spark.read.parquet(table).select("report_day", *DAILY_COLUMNS)
 
 
@@ -457,6 +458,7 @@ def streaming_merchant_manifest(
     table = os.path.join(out_root, "table")
     q = streams.append_by_day(streams.merchant_manifest_stream(tables, vendor), table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
+    streams.release(tables)
     return spark.read.parquet(table).select("report_day", *MERCHANT_COLUMNS)
 
 
@@ -480,6 +482,7 @@ def streaming_disposition_manifest(
     stream = streams.disposition_manifest_stream(tables, vendor)
     q = streams.append_by_day(stream, table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
+    streams.release(tables)
     return spark.read.parquet(table).select(*[F.col(f"`{c}`") for c in stream.columns])
 
 

@@ -122,6 +122,7 @@ def attach_history_weight(
     keys: DataFrame | None = None,
     phone: str = "phonenumber",
     match: str = "T1",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Match ``phone`` against all language lead lists, as a weight instead of rows.
 
@@ -129,9 +130,10 @@ def attach_history_weight(
     ``weight`` by the number of matching lead rows (1 when none), which is
     exactly how many rows a left join with the stacked lists would yield.
     ``keys`` (a frame with a ``phone`` column, e.g. one day's pairs) limits
-    the lead lists to the phones that can match before they are aggregated.
+    the lead lists to the phones that can match before they are aggregated;
+    ``counts`` supplies an already computed :func:`history_counts`.
     """
-    counts = history_counts(language_history, keys, phone)
+    counts = counts if counts is not None else history_counts(language_history, keys, phone)
     counts = counts.select(F.col("t1").alias(match), "history_rows")
     out = df.join(counts, F.col(phone) == F.col(match), "left")
     return out.withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce(F.col("history_rows"), F.lit(1))).drop("history_rows")
@@ -150,10 +152,19 @@ def ticket_per_phone(crm: DataFrame, keys: DataFrame | None = None, key_column:
 
 
 def attach_ticket(
-    df: DataFrame, crm: DataFrame, keys: DataFrame | None = None, phone: str = "phonenumber", name: str = "crm_ticket"
+    df: DataFrame,
+    crm: DataFrame,
+    keys: DataFrame | None = None,
+    phone: str = "phonenumber",
+    name: str = "crm_ticket",
+    tickets: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join the per-phone ticket; never adds rows. ``keys`` limits CRM to phones that can match."""
-    tickets = ticket_per_phone(crm, keys, phone).select(
+    """Left join the per-phone ticket; never adds rows.
+
+    ``keys`` limits CRM to phones that can match; ``tickets`` supplies an
+    already computed :func:`ticket_per_phone`.
+    """
+    tickets = (tickets if tickets is not None else ticket_per_phone(crm, keys, phone)).select(
         F.col("phone1").alias("_ticket_phone"), F.col("ticketid").alias(name)
     )
     return df.join(tickets, F.col(phone) == F.col("_ticket_phone"), "left").drop("_ticket_phone")
@@ -252,12 +263,14 @@ def attach_merchant_weight(
     merchant_history: DataFrame,
     keys: DataFrame | None = None,
     shards: Sequence[int] = MERCHANT_SHARDS,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``merchantid`` and multiply ``weight`` as the ten left joins on accountcode would.
 
-    ``keys`` (a frame with ``accountcode``) limits the lead lists to accounts that can match.
+    ``keys`` (a frame with ``accountcode``) limits the lead lists to accounts
+    that can match; ``weights`` supplies an already computed :func:`merchant_weights`.
     """
-    w = merchant_weights(merchant_history, keys, shards).select(
+    w = (weights if weights is not None else merchant_weights(merchant_history, keys, shards)).select(
         F.col("accountcode").alias("_m_account"), "merchantid", F.col(WEIGHT).alias("_m_weight")
     )
     out = df.join(w, F.col("accountcode") == F.col("_m_account"), "left")

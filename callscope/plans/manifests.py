@@ -80,6 +80,11 @@ def _match_keys(calls: DataFrame, days) -> DataFrame | None:
     return on_days(calls, "callstartdate", days)
 
 
+def _need_one(tables: CallTables, raw: str, aggregated: str) -> None:
+    if getattr(tables, raw) is None and getattr(tables, aggregated) is None:
+        raise ValueError(f"tables not loaded: {raw} (or its aggregate {aggregated})")
+
+
 def _days(days: Iterable | None) -> list | None:
     return None if days is None else list(days)
 
@@ -92,14 +97,17 @@ def daily_weighted(
     types=INBOUND_OUTBOUND,
 ) -> DataFrame:
     """report_day, the daily manifest columns and ``weight``; all days when ``days`` is None."""
-    tables.need("calls", "recordings", "agents", "campaigns", "language_history")
+    tables.need("calls", "recordings", "agents", "campaigns")
+    _need_one(tables, "language_history", "history_counts")
     days = _days(days)
     calls = of_types(tables.calls, types)
     pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
     rows = with_unit_weight(pairs)
     rows = attach_agent(rows, tables.agents)
     rows = attach_campaign(rows, tables.campaigns)
-    rows = attach_history_weight(rows, tables.language_history, keys=_match_keys(calls, days))
+    rows = attach_history_weight(
+        rows, tables.language_history, keys=_match_keys(calls, days), counts=tables.history_counts
+    )
     b = blank_if_missing
     return rows.select(
         "report_day",
@@ -129,13 +137,16 @@ def merchant_weighted(
     as_of=None,
 ) -> DataFrame:
     """report_day, the merchant manifest columns and ``weight``; all days when ``days`` is None."""
-    tables.need("calls", "recordings", "agents", "merchant_history")
+    tables.need("calls", "recordings", "agents")
+    _need_one(tables, "merchant_history", "merchant_weights")
     days = _days(days)
     calls = not_of_type(tables.calls, "IN")
     pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
     rows = with_unit_weight(pairs)
     rows = attach_agent(rows, tables.agents)
-    rows = attach_merchant_weight(rows, tables.merchant_history, keys=_match_keys(calls, days))
+    rows = attach_merchant_weight(
+        rows, tables.merchant_history, keys=_match_keys(calls, days), weights=tables.merchant_weights
+    )
     b = blank_if_missing
     return rows.select(
         "report_day",
@@ -164,17 +175,19 @@ def disposition_weighted(
     as_of=None,
 ) -> DataFrame:
     """report_day, the disposition manifest columns, the raw call start and ``weight``."""
-    tables.need("calls", "recordings", "agents", "campaigns", "dispositions", "crm", "language_history")
+    tables.need("calls", "recordings", "agents", "campaigns", "dispositions")
+    _need_one(tables, "crm", "phone_tickets")
+    _need_one(tables, "language_history", "history_counts")
     days = _days(days)
     calls = of_types(tables.calls, INBOUND_OUTBOUND)
     pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
     keys = _match_keys(calls, days)
     rows = with_unit_weight(pairs)
-    rows = attach_ticket(rows, tables.crm, keys=keys)
+    rows = attach_ticket(rows, tables.crm, keys=keys, tickets=tables.phone_tickets)
     rows = attach_disposition(rows, tables.dispositions)
     rows = attach_agent(rows, tables.agents)
     rows = attach_campaign(rows, tables.campaigns)
-    rows = attach_history_weight(rows, tables.language_history, keys=keys)
+    rows = attach_history_weight(rows, tables.language_history, keys=keys, counts=tables.history_counts)
     b = blank_if_missing
     ticket = scrub_reference(blank_ascii_long_number(ticket_fallback(F.col("crm_ticket"), F.col("uniqueid"))))
     return rows.select(

@@ -119,6 +119,12 @@ class CallTables:
     crm: DataFrame | None = None
     language_history: DataFrame | None = None
     merchant_history: DataFrame | None = None
+    # Optional pre-aggregated forms of the lead and CRM tables (per-phone
+    # history counts, per-phone tickets, per-account merchant weights), used
+    # when the same aggregates serve many runs, e.g. every micro-batch of a stream.
+    history_counts: DataFrame | None = None
+    phone_tickets: DataFrame | None = None
+    merchant_weights: DataFrame | None = None
 
     def need(self, *names: str) -> None:
         absent = [n for n in names if getattr(self, n) is None]

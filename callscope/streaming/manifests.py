@@ -21,10 +21,11 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.operators.joins import expand_weights
+from callscope.operators.joins import expand_weights, history_counts, merchant_weights, ticket_per_phone
 from callscope.plans.manifests import (
     DAILY_COLUMNS,
     DEFAULT_VENDOR,
@@ -63,8 +64,34 @@ def read_stream(
 
 
 def with_streams(tables: CallTables, calls: DataFrame, recordings: DataFrame) -> CallTables:
-    """The same tables with calls and recordings replaced by streams."""
-    return replace(tables, calls=calls, recordings=recordings)
+    """The same tables with calls and recordings replaced by streams.
+
+    A stream-static join re-runs its static side for every micro-batch, so
+    the lead and CRM tables are aggregated once here and kept (memory, then
+    disk) for the life of the query: each batch joins the per-phone and
+    per-account aggregates instead of re-reading and re-aggregating the
+    lists. Lookup tables are small and are kept the same way.
+    """
+    keep = StorageLevel.MEMORY_AND_DISK
+    prepared = {}
+    if tables.language_history is not None:
+        prepared["history_counts"] = history_counts(tables.language_history).persist(keep)
+    if tables.crm is not None:
+        prepared["phone_tickets"] = ticket_per_phone(tables.crm).persist(keep)
+    if tables.merchant_history is not None:
+        prepared["merchant_weights"] = merchant_weights(tables.merchant_history).persist(keep)
+    for name in ("agents", "campaigns", "dispositions"):
+        if getattr(tables, name) is not None:
+            prepared[name] = getattr(tables, name).persist(keep)
+    return replace(tables, calls=calls, recordings=recordings, **prepared)
+
+
+def release(tables: CallTables) -> None:
+    """Drop the kept aggregates of :func:`with_streams` once the queries using them have stopped."""
+    for name in ("history_counts", "phone_tickets", "merchant_weights", "agents", "campaigns", "dispositions"):
+        df = getattr(tables, name)
+        if df is not None and df.is_cached:
+            df.unpersist()
 
 
 def daily_manifest_stream(tables: CallTables, vendor: str = DEFAULT_VENDOR) -> DataFrame:
