@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from callscope import jobs
-from callscope.plans import reference_sql, reference_sql_names
+from callscope.plans import sql_statement, sql_statement_names
 
 from conftest import assert_same_bag, duck_over, tables_dir
 
@@ -19,8 +19,8 @@ ORDERED = {"calls_by_start", "disposition_manifest"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, scale, scratch):
+@pytest.mark.parametrize("name", sql_statement_names())
+def test_job_matches_sql_statement(spark, name, scale, scratch):
     folder = tables_dir(scale) if scale != "odd" else tables_dir("sf0.01").replace("sf0.01", "odd")
     fn = getattr(jobs, name)
     kwargs = {}
@@ -29,9 +29,9 @@ def test_job_matches_reference_sql(spark, name, scale, scratch):
     df = fn(spark, folder, **kwargs)
     got = df.collect()
     con = duck_over(folder)
-    want = con.execute(reference_sql(name)).fetchall()
+    want = con.execute(sql_statement(name)).fetchall()
     assert_same_bag(got, want, name)
-    cols = [d[0] for d in con.execute(reference_sql(name)).description]
+    cols = [d[0] for d in con.execute(sql_statement(name)).description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     if name in ORDERED:
         start = [r for r in df.columns if r in ("callstartdate", "CREATED")][0]
