@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from callscope import jobs
@@ -22,6 +23,7 @@ def main(argv=None) -> None:
     p.add_argument("--vendor")
     p.add_argument("--out", help="output root for exports and tables")
     p.add_argument("--master", default=None)
+    p.add_argument("--run-at", help="run instant for export_manifests, yyyy-MM-ddTHH:mm:ss")
     p.add_argument("--show", type=int, default=20)
     a = p.parse_args(argv)
     spark = build_session(a.master)
@@ -37,6 +39,12 @@ def main(argv=None) -> None:
             if key in params:
                 kwargs[key] = a.out
                 break
+    if a.job == "export_manifests":
+        if not a.run_at:
+            p.error("export_manifests needs --run-at")
+        for report, day, folder, rows in fn(spark, a.tables, dt.datetime.fromisoformat(a.run_at), **kwargs):
+            print(f"{report}\t{day}\t{rows}\t{folder}")
+        return
     df = fn(spark, a.tables, **kwargs)
     df.show(a.show, truncate=False)
 

@@ -276,6 +276,40 @@ def disposition_manifest_csv(
     return run.records
 
 
+def export_manifests(
+    spark: SparkSession,
+    tables_dir,
+    run_at: dt.datetime,
+    vendor: str = DEFAULT_VENDOR,
+    out_root: str | None = None,
+    prefixes: tuple[str, str, str] = ("daily", "merchant", "disposition"),
+) -> list[tuple[str, dt.date, str, int]]:
+    """One scheduled export run at ``run_at``: the daily and merchant manifests of the run
+    day and the disposition manifest of the previous day, each in its own folder.
+
+    Returns (report, report day, folder, rows) per export.
+    """
+    from callscope.functions.times import report_day
+
+    out_root = _out(spark, out_root, "export_manifests")
+    today, yesterday = report_day(run_at, 0), report_day(run_at, 1)
+    done = []
+    daily = manifests.daily_manifest(_tables(spark, tables_dir, DAILY_TABLES), today, vendor)
+    folder = run_folder(out_root, prefixes[0], run_at.date(), run_at)
+    done.append(("daily", today, folder, write_manifest_csv(daily, DAILY_COLUMNS, folder).rows))
+    merchant = manifests.merchant_manifest(_tables(spark, tables_dir, MERCHANT_TABLES), today, vendor)
+    folder = run_folder(out_root, prefixes[1], run_at.date(), run_at)
+    done.append(("merchant", today, folder, write_manifest_csv(merchant, MERCHANT_COLUMNS, folder).rows))
+    rows = manifests.expand_weights(
+        manifests.disposition_weighted(_tables(spark, tables_dir, DISPOSITION_TABLES), [yesterday], vendor)
+    )
+    folder = run_folder(out_root, prefixes[2], yesterday, run_at)
+    done.append(("disposition", yesterday, folder, write_manifest_csv(rows, DISPOSITION_COLUMNS, folder, [F.col(START)]).rows))
+    for report, day, path, n in done:
+        log.info("%s manifest %s: %d rows in %s", report, day, n, path)
+    return done
+
+
 # --- audits -----------------------------------------------------------------------
 
 

@@ -106,3 +106,11 @@ def test_empty_day_writes_header_only(spark, golden_dir, tmp_path):
     jobs.daily_manifest_csv(spark, golden_dir, dt.date(2023, 1, 31), out_root=str(tmp_path), prefix="e", run_at=run_at)
     data = _file_bytes(tmp_path / "e_20230201_080000")
     assert data == (DAILY_CSV.splitlines()[0] + "\r\n").encode("utf-8")
+
+
+def test_scheduled_export_run(spark, golden_dir, tmp_path):
+    run_at = dt.datetime(2024, 1, 16, 4, 36, 9)
+    done = jobs.export_manifests(spark, golden_dir, run_at, out_root=str(tmp_path))
+    assert [(r, str(d), n) for r, d, _, n in done] == [("daily", "2024-01-16", 0), ("merchant", "2024-01-16", 0), ("disposition", "2024-01-15", 4)]
+    assert _file_bytes(tmp_path / "disposition_20240115_043609") == DISPOSITION_CSV.replace("\n", "\r\n").encode("utf-8")
+    assert _file_bytes(tmp_path / "daily_20240116_043609") == (DAILY_CSV.splitlines()[0] + "\r\n").encode("utf-8")
