@@ -201,10 +201,9 @@ def merchant_weights(
     )
     mh = _restrict(mh, "accountcode", keys, "accountcode")
 
-    values = mh.groupBy("accountcode", "prio", "merchantid").agg(F.count(F.lit(1)).alias("c"))
-    per_list = values.groupBy("accountcode", "prio").agg(
-        F.sum("c").alias("n"),
-        F.sum(F.when(F.col("merchantid").isNull(), F.col("c")).otherwise(F.lit(0))).alias("z"),
+    per_list = mh.groupBy("accountcode", "prio").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("merchantid").isNull()).alias("z"),
     )
     per_account = per_list.groupBy("accountcode").agg(
         F.collect_list(F.struct("prio", "n", "z")).alias("lists")
@@ -213,27 +212,16 @@ def merchant_weights(
     def product(arr, field):
         return F.aggregate(arr, F.lit(1).cast("long"), lambda acc, x: acc * x[field])
 
-    lists = F.col("lists")
-    multipliers = per_account.select(
-        "accountcode",
-        F.explode(
-            F.transform(
-                lists,
-                lambda e: F.struct(
-                    e["prio"].alias("prio"),
-                    (
-                        product(F.filter(lists, lambda x: x["prio"] < e["prio"]), "z")
-                        * product(F.filter(lists, lambda x: x["prio"] > e["prio"]), "n")
-                    ).alias("mult"),
-                ),
-            )
-        ).alias("m"),
-    ).select("accountcode", F.col("m.prio").alias("prio"), F.col("m.mult").alias("mult"))
-
-    found = (
-        values.where(F.col("merchantid").isNotNull())
-        .join(multipliers.select("accountcode", "prio", "mult"), ["accountcode", "prio"])
-        .select("accountcode", "merchantid", (F.col("c") * F.col("mult")).alias(WEIGHT))
+    lists, prio = F.col("lists"), F.col("prio")
+    values = (
+        mh.where(F.col("merchantid").isNotNull())
+        .groupBy("accountcode", "prio", "merchantid")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    before = product(F.filter(lists, lambda x: x["prio"] < prio), "z")
+    after = product(F.filter(lists, lambda x: x["prio"] > prio), "n")
+    found = values.join(per_account, "accountcode").select(
+        "accountcode", "merchantid", (F.col("c") * before * after).alias(WEIGHT)
     )
     none_found = (
         per_account.select("accountcode", product(lists, "z").alias(WEIGHT))
