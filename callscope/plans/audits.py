@@ -122,19 +122,17 @@ def recording_lag_histogram(calls: DataFrame, recordings: DataFrame) -> DataFram
 def unmatchable_rows(calls: DataFrame, recordings: DataFrame) -> DataFrame:
     """Call and recording rows that can never pair: NULL account code or NULL timestamp."""
 
-    def reason(ts: str):
-        return F.when(F.col("accountcode").isNull(), F.lit("accountcode")).otherwise(F.lit("time"))
-
+    reason = F.when(F.col("accountcode").isNull(), F.lit("accountcode")).otherwise(F.lit("time"))
     c = calls.where(F.col("accountcode").isNull() | F.col("callstartdate").isNull()).select(
         F.lit("calls").alias("source_table"),
-        reason("callstartdate").alias("reason"),
+        reason.alias("reason"),
         "accountcode",
         F.col("callstartdate").alias("event_time"),
         F.col("uniqueid").alias("ref"),
     )
     r = recordings.where(F.col("accountcode").isNull() | F.col("eventdate").isNull()).select(
         F.lit("recordings").alias("source_table"),
-        reason("eventdate").alias("reason"),
+        reason.alias("reason"),
         "accountcode",
         F.col("eventdate").alias("event_time"),
         F.col("recfilename").alias("ref"),
