@@ -21,7 +21,7 @@ ORDERED = {"calls_by_start", "disposition_manifest"}
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql_statement_names())
 def test_job_matches_sql_statement(spark, name, scale, scratch):
-    folder = tables_dir(scale) if scale != "odd" else tables_dir("sf0.01").replace("sf0.01", "odd")
+    folder = tables_dir(scale)
     fn = getattr(jobs, name)
     kwargs = {}
     if "out_root" in fn.__code__.co_varnames:
