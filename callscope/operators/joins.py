@@ -99,13 +99,17 @@ def attach_disposition(df: DataFrame, dispositions: DataFrame) -> DataFrame:
 def _restrict(table: DataFrame, column: str, keys: DataFrame | None, key_column: str) -> DataFrame:
     """Keep only rows of ``table`` whose ``column`` occurs in ``keys`` (a semi-join).
 
-    Used when a report covers one day: the day's keys are few, adaptive
-    execution broadcasts them, and the large lead or CRM table is filtered
-    before any of it is shuffled. Match counts are unchanged.
+    Used when a report covers one day: the day's distinct keys are few,
+    adaptive execution broadcasts them, and the large lead or CRM table is
+    filtered before any of it is shuffled. The keys are de-duplicated first,
+    so a placeholder phone holding much of a day's calls enters the broadcast
+    once. Match counts are unchanged.
     """
     if keys is None:
         return table
-    probe = keys.select(F.col(key_column).alias(f"_keys_{column}")).where(F.col(f"_keys_{column}").isNotNull())
+    probe = (
+        keys.select(F.col(key_column).alias(f"_keys_{column}")).where(F.col(f"_keys_{column}").isNotNull()).distinct()
+    )
     return table.join(probe, F.col(column) == F.col(f"_keys_{column}"), "left_semi")
 
 
