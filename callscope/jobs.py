@@ -438,6 +438,7 @@ def _static_tables(spark: SparkSession, tables_dir, names):
 
 
 def _streams(spark, calls_path, recordings_path, max_files_per_trigger):
+    streams.prefer_rocksdb_state(spark)
     return (
         streams.read_stream(spark, calls_path, "calls", max_files_per_trigger),
         streams.read_stream(spark, recordings_path, "recordings", max_files_per_trigger),
@@ -529,6 +530,7 @@ def streaming_call_counts(
 ) -> DataFrame:
     """Catch up the running calls-per-day-and-type counter and return the current counts."""
     out_root = _out(spark, out_root, "streaming_call_counts")
+    streams.prefer_rocksdb_state(spark)
     calls = streams.read_stream(spark, calls_path or table_path(tables_dir, "calls"), "calls", max_files_per_trigger)
     table = os.path.join(out_root, "table")
     q = streams.write_call_counts(streams.call_counts_stream(calls), table, os.path.join(out_root, "checkpoint"))

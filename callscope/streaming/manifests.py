@@ -38,6 +38,22 @@ from callscope.plans.manifests import (
 from callscope.sources.tables import CallTables, declared_schema
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> str:
+    """Use the RocksDB state store unless the session already names one; return the provider in use.
+
+    The pairing state holds every unmatched call and recording, which
+    outgrows executor memory on a long history; RocksDB keeps it on local
+    disk with its checkpoint in the query's checkpoint folder. The provider
+    is fixed when a query first starts, so this only matters for new queries.
+    """
+    chosen = spark.conf.get(STATE_STORE_CONF, None)
+    if chosen is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+        chosen = ROCKSDB_PROVIDER
+    return chosen
 
 
 def read_stream(
