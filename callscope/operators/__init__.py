@@ -17,6 +17,7 @@ from callscope.operators.joins import (
     ticket_per_phone,
     with_unit_weight,
 )
+from callscope.operators.layout import manifest_layout, placeholder_columns, project_fields
 from callscope.operators.reduce import duplicates, observe_rows, one_per_key, row_count, stack_lists, top_k
 
 __all__ = [
@@ -32,6 +33,7 @@ __all__ = [
     "history_counts",
     "in_time_range",
     "key_present",
+    "manifest_layout",
     "merchant_fanout",
     "merchant_weights",
     "not_of_type",
@@ -40,6 +42,8 @@ __all__ = [
     "on_day",
     "on_days",
     "one_per_key",
+    "placeholder_columns",
+    "project_fields",
     "recording_call_pairs",
     "row_count",
     "stack_lists",

@@ -37,6 +37,7 @@ from callscope.functions.text import (
 )
 from callscope.functions.times import day_stamp, full_text, seconds_text
 from callscope.operators.filters import INBOUND_OUTBOUND, not_of_type, of_types, on_days
+from callscope.operators.layout import manifest_layout
 from callscope.operators.joins import (
     WEIGHT,
     attach_agent,
@@ -109,25 +110,22 @@ def daily_weighted(
         rows, tables.language_history, keys=_match_keys(calls, days), counts=tables.history_counts
     )
     b = blank_if_missing
-    return rows.select(
-        "report_day",
-        b(F.col("uniqueid")).alias("ticketId"),
-        day_stamp(F.col("report_day")).alias("ftpPath"),
-        file_name(F.col("recfilename")).alias("fileName"),
-        b(F.col("accountcode")).alias("key1"),
-        F.lit(vendor).alias("vendor"),
-        b(call_direction(F.col("calltype"))).alias("callType"),
-        elapsed(F.col("callduration")).alias("callDuration"),
-        b(F.col("phonenumber")).alias("ANI"),
-        b(full_text(F.col("callstartdate"))).alias("CREATED"),
-        b(F.col("agent_name")).alias("agentID"),
-        b(F.col("T1")).alias("T1"),
-        F.lit("").alias("fileSize"),
-        b(F.col("dnis")).alias("DNIS"),
-        b(F.col("campaign_name")).alias("campaign"),
-        F.lit("").alias("midnumber"),
-        WEIGHT,
-    )
+    fields = {
+        "ticketId": b(F.col("uniqueid")),
+        "ftpPath": day_stamp(F.col("report_day")),
+        "fileName": file_name(F.col("recfilename")),
+        "key1": b(F.col("accountcode")),
+        "vendor": F.lit(vendor),
+        "callType": b(call_direction(F.col("calltype"))),
+        "callDuration": elapsed(F.col("callduration")),
+        "ANI": b(F.col("phonenumber")),
+        "CREATED": b(full_text(F.col("callstartdate"))),
+        "agentID": b(F.col("agent_name")),
+        "T1": b(F.col("T1")),
+        "DNIS": b(F.col("dnis")),
+        "campaign": b(F.col("campaign_name")),
+    }
+    return manifest_layout(rows, DAILY_COLUMNS, fields, keep=("report_day",), extra=[F.col(WEIGHT)])
 
 
 def merchant_weighted(
@@ -148,24 +146,21 @@ def merchant_weighted(
         rows, tables.merchant_history, keys=_match_keys(calls, days), weights=tables.merchant_weights
     )
     b = blank_if_missing
-    return rows.select(
-        "report_day",
-        b(F.col("uniqueid")).alias("ticketId"),
-        b(F.col("phonenumber")).alias("phonenumber"),
-        day_stamp(F.col("report_day")).alias("ftpPath"),
-        file_name(F.col("recfilename")).alias("fileName"),
-        b(F.col("accountcode")).alias("key1"),
-        F.lit(vendor).alias("vendor"),
-        b(call_direction(F.col("calltype"))).alias("callType"),
-        elapsed_or_zero(F.col("callduration")).alias("callDuration"),
-        b(F.col("phonenumber")).alias("ANI"),
-        b(seconds_text(F.col("callstartdate"))).alias("CREATED"),
-        b(F.col("agent_name")).alias("agentID"),
-        F.lit("").alias("fileSize"),
-        F.lit("").alias("T1"),
-        b(F.col("merchantid")).alias("merchantid"),
-        WEIGHT,
-    )
+    fields = {
+        "ticketId": b(F.col("uniqueid")),
+        "phonenumber": b(F.col("phonenumber")),
+        "ftpPath": day_stamp(F.col("report_day")),
+        "fileName": file_name(F.col("recfilename")),
+        "key1": b(F.col("accountcode")),
+        "vendor": F.lit(vendor),
+        "callType": b(call_direction(F.col("calltype"))),
+        "callDuration": elapsed_or_zero(F.col("callduration")),
+        "ANI": b(F.col("phonenumber")),
+        "CREATED": b(seconds_text(F.col("callstartdate"))),
+        "agentID": b(F.col("agent_name")),
+        "merchantid": b(F.col("merchantid")),
+    }
+    return manifest_layout(rows, MERCHANT_COLUMNS, fields, keep=("report_day",), extra=[F.col(WEIGHT)])
 
 
 def disposition_weighted(
@@ -190,28 +185,25 @@ def disposition_weighted(
     rows = attach_history_weight(rows, tables.language_history, keys=keys, counts=tables.history_counts)
     b = blank_if_missing
     ticket = scrub_reference(blank_ascii_long_number(ticket_fallback(F.col("crm_ticket"), F.col("uniqueid"))))
-    return rows.select(
-        "report_day",
-        ticket.alias("ticketId"),
-        day_stamp(F.col("report_day")).alias("ftpPath"),
-        file_name(F.col("recfilename")).alias("fileName"),
-        b(F.col("accountcode")).alias("key1"),
-        F.lit(vendor).alias("vendor"),
-        b(call_direction(F.col("calltype"))).alias("callType"),
-        clock(F.col("callduration")).alias("callDuration"),
-        b(F.col("phonenumber")).alias("ANI"),
-        b(seconds_text(F.col("callstartdate"))).alias("CREATED"),
-        b(F.col("agent_name")).alias("agentID"),
-        b(F.col("T1")).alias("T1"),
-        F.lit("").alias("fileSize"),
-        b(F.col("dnis")).alias("DNIS"),
-        b(F.col("campaign_name")).alias("campaign"),
-        F.lit("").alias("midnumber"),
-        b(F.col("disposition_type")).alias("Disposition Type"),
-        b(F.col("disposition_name")).alias("Disposition Name"),
-        F.col("callstartdate").alias(START),
-        WEIGHT,
-    )
+    fields = {
+        "ticketId": ticket,
+        "ftpPath": day_stamp(F.col("report_day")),
+        "fileName": file_name(F.col("recfilename")),
+        "key1": b(F.col("accountcode")),
+        "vendor": F.lit(vendor),
+        "callType": b(call_direction(F.col("calltype"))),
+        "callDuration": clock(F.col("callduration")),
+        "ANI": b(F.col("phonenumber")),
+        "CREATED": b(seconds_text(F.col("callstartdate"))),
+        "agentID": b(F.col("agent_name")),
+        "T1": b(F.col("T1")),
+        "DNIS": b(F.col("dnis")),
+        "campaign": b(F.col("campaign_name")),
+        "Disposition Type": b(F.col("disposition_type")),
+        "Disposition Name": b(F.col("disposition_name")),
+    }
+    extra = [F.col("callstartdate").alias(START), F.col(WEIGHT)]
+    return manifest_layout(rows, DISPOSITION_COLUMNS, fields, keep=("report_day",), extra=extra)
 
 
 def daily_manifest(tables: CallTables, day, vendor: str = DEFAULT_VENDOR, as_of=None) -> DataFrame:

@@ -107,6 +107,34 @@ def read_table(spark: SparkSession, path: str, name: str, check: bool = True) ->
     return df.select(*[F.col(c).cast(t) for c, t in DECLARED[name]])
 
 
+# Columns each separately stored lead list must carry; lists are stacked in
+# priority order and numbered 0.. in the shard column.
+LIST_COLUMNS: dict[str, list[str]] = {
+    "language_history": ["t1"],
+    "merchant_history": ["accountcode", "merchantid"],
+}
+
+
+def read_lead_lists(spark: SparkSession, paths, name: str) -> DataFrame:
+    """Stack lead lists stored as separate tables (UNION ALL, repeats kept) into ``name``'s layout.
+
+    ``paths`` are in priority order; list i gets shard i. Columns a list
+    does not store (leadid, entrydate) are NULL.
+    """
+    from callscope.operators.reduce import stack_lists
+
+    frames = []
+    for path in paths:
+        df = spark.read.parquet(path)
+        missing = [c for c in LIST_COLUMNS[name] if c not in df.columns]
+        if missing:
+            raise SchemaMismatch(f"{name} list at {path}: missing [{','.join(missing)}]")
+        frames.append(df.select(*[F.col(c).cast(t) for c, t in DECLARED[name] if c in LIST_COLUMNS[name]]))
+    stacked = stack_lists(frames)
+    present = set(stacked.columns)
+    return stacked.select(*[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in DECLARED[name]])
+
+
 @dataclass(frozen=True)
 class CallTables:
     """The inputs of the reports. Tables a report does not read may be None."""
@@ -142,12 +170,17 @@ def load_tables(
 
     ``source`` is either a folder holding ``<name>.parquet`` for every table
     or a mapping from table name to path, so each report (or each table) can
-    come from its own source.
+    come from its own source. In a mapping, a lead-list table may instead be
+    given as a list of paths, one per list in priority order, which are
+    stacked (see :func:`read_lead_lists`).
     """
     loaded = {}
     for name in names:
         path = source[name] if isinstance(source, Mapping) else table_path(source, name)
-        loaded[name] = read_table(spark, path, name, check=check)
+        if isinstance(path, (list, tuple)) and name in LIST_COLUMNS:
+            loaded[name] = read_lead_lists(spark, path, name)
+        else:
+            loaded[name] = read_table(spark, path, name, check=check)
     return CallTables(**loaded)
 
 

@@ -49,3 +49,24 @@ def test_conform_types_on_text_extract(spark):
     out = conform_types(df, "calls").collect()
     assert out[0].callduration == 12 and out[0].agentid == 3 and str(out[0].callstartdate) == "2024-01-15 09:05:07.120000"
     assert out[1].callduration is None and out[1].callstartdate is None and out[1].agentid is None
+
+
+def test_separately_stored_lead_lists_are_stacked(spark, scratch):
+    import collections
+
+    from callscope.plans import manifests
+
+    src = tables_dir("sf0.001")
+    hist = spark.read.parquet(os.path.join(src, "language_history.parquet"))
+    lists = []
+    for shard in range(7):
+        path = os.path.join(scratch, f"lang{shard}.parquet")
+        hist.where(F.col("shard") == shard).select("t1").write.parquet(path)
+        lists.append(path)
+    paths = {n: os.path.join(src, f"{n}.parquet") for n in jobs.DAILY_TABLES}
+    stacked = load_tables(spark, paths | {"language_history": lists}, jobs.DAILY_TABLES)
+    assert sorted(stacked.language_history.columns) == sorted(["leadid", "shard", "t1", "entrydate"])
+    original = load_tables(spark, paths, jobs.DAILY_TABLES)
+    got = collections.Counter(map(tuple, manifests.daily_backfill(stacked).collect()))
+    want = collections.Counter(map(tuple, manifests.daily_backfill(original).collect()))
+    assert got == want
