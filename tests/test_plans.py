@@ -14,7 +14,8 @@ BATCH_JOBS = [
     n for n, f in vars(jobs).items()
     if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not n.startswith("_")
     and not n.startswith("streaming") and not n.endswith("_csv")
-    and n not in ("daily_manifest_backfill", "merchant_manifest_backfill", "manifest_day_replace", "unmatchable_rows")
+    and n not in ("daily_manifest_backfill", "merchant_manifest_backfill", "disposition_manifest_backfill",
+                  "manifest_day_replace", "unmatchable_rows", "export_manifests")
 ]
 
 
