@@ -233,7 +233,7 @@ def daily_manifest_csv(
     df = daily_manifest(spark, tables_dir, day, vendor)
     run = write_manifest_csv(df, DAILY_COLUMNS, folder)
     log.info("daily manifest %s: %d rows", as_date(day), run.rows)
-    return run.records.select("record")
+    return run.records.orderBy("line_no").select("record")
 
 
 def merchant_manifest_csv(
@@ -251,7 +251,7 @@ def merchant_manifest_csv(
     df = merchant_manifest(spark, tables_dir, day, vendor)
     run = write_manifest_csv(df, MERCHANT_COLUMNS, folder)
     log.info("merchant manifest %s: %d rows", as_date(day), run.rows)
-    return run.records.select("record")
+    return run.records.orderBy("line_no").select("record")
 
 
 def disposition_manifest_csv(
@@ -273,7 +273,7 @@ def disposition_manifest_csv(
     rows = manifests.expand_weights(manifests.disposition_weighted(tables, [day], vendor))
     run = write_manifest_csv(rows, DISPOSITION_COLUMNS, folder, order_keys=[F.col(START)])
     log.info("disposition manifest %s: %d rows", as_date(day), run.rows)
-    return run.records
+    return run.records.orderBy("line_no")
 
 
 def export_manifests(

@@ -74,7 +74,8 @@ def test_daily_csv_bytes(spark, golden_dir, tmp_path):
     expected = DAILY_CSV.splitlines()
     assert lines[0] == expected[0]
     assert sorted(lines[1:-1]) == sorted(expected[1:])
-    assert sorted(r.record for r in records.collect()) == sorted(expected)
+    collected = [r.record for r in records.collect()]
+    assert collected[0] == expected[0] and sorted(collected) == sorted(expected)
 
 
 def test_merchant_csv_bytes(spark, golden_dir, tmp_path):
