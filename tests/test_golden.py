@@ -115,3 +115,10 @@ def test_scheduled_export_run(spark, golden_dir, tmp_path):
     assert [(r, str(d), n) for r, d, _, n in done] == [("daily", "2024-01-16", 0), ("merchant", "2024-01-16", 0), ("disposition", "2024-01-15", 4)]
     assert _file_bytes(tmp_path / "disposition_20240115_043609") == DISPOSITION_CSV.replace("\n", "\r\n").encode("utf-8")
     assert _file_bytes(tmp_path / "daily_20240116_043609") == (DAILY_CSV.splitlines()[0] + "\r\n").encode("utf-8")
+
+
+def test_empty_day_ordered_export_writes_header_only(spark, golden_dir, tmp_path):
+    run_at = dt.datetime(2023, 2, 1, 8, 0, 0)
+    records = jobs.disposition_manifest_csv(spark, golden_dir, dt.date(2023, 1, 31), out_root=str(tmp_path), prefix="d", run_at=run_at)
+    assert _file_bytes(tmp_path / "d_20230131_080000") == (DISPOSITION_CSV.splitlines()[0] + "\r\n").encode("utf-8")
+    assert [(r.line_no, r.record) for r in records.collect()] == [(0, DISPOSITION_CSV.splitlines()[0])]
