@@ -184,17 +184,34 @@ def load_tables(
     return CallTables(**loaded)
 
 
+def _open(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing is there."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return None
+        raise
+
+
 def schema_report(spark: SparkSession, source: str | Mapping[str, str], names: Iterable[str] = TABLE_NAMES) -> DataFrame:
     """One row per input table: its row count and the declared columns it lacks or mistypes.
 
     Columns: table_name, rows, missing, mistyped (comma-joined, '' when none).
     Only footers are compared on the driver; row counts are one aggregate per
-    table, answered from Parquet metadata where possible.
+    table, answered from Parquet metadata where possible. An absent table
+    reports 0 rows and every declared column missing.
     """
     parts = []
     for name in names:
         path = source[name] if isinstance(source, Mapping) else table_path(source, name)
-        df = spark.read.parquet(path)
+        df = _open(spark, path)
+        if df is None:
+            every = ",".join(c for c, _ in DECLARED[name])
+            parts.append(spark.createDataFrame([(name, 0, every, "")], "table_name string, rows long, missing string, mistyped string"))
+            continue
         missing, mistyped = compare_schema(name, df.schema)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -215,7 +232,11 @@ def require_valid_inputs(spark: SparkSession, source: str | Mapping[str, str], n
     problems = []
     for name in names:
         path = source[name] if isinstance(source, Mapping) else table_path(source, name)
-        missing, mistyped = compare_schema(name, spark.read.parquet(path).schema)
+        df = _open(spark, path)
+        if df is None:
+            problems.append(f"{name}: no table at {path}")
+            continue
+        missing, mistyped = compare_schema(name, df.schema)
         if missing or mistyped:
             problems.append(f"{name}: missing [{','.join(missing)}], mistyped [{','.join(mistyped)}]")
     if problems:

@@ -70,3 +70,13 @@ def test_separately_stored_lead_lists_are_stacked(spark, scratch):
     got = collections.Counter(map(tuple, manifests.daily_backfill(stacked).collect()))
     want = collections.Counter(map(tuple, manifests.daily_backfill(original).collect()))
     assert got == want
+
+
+def test_absent_table_is_reported_and_stops_the_run(spark, scratch):
+    src = tables_dir("sf0.001")
+    paths = {n: os.path.join(src, f"{n}.parquet") for n in jobs.DAILY_TABLES}
+    paths["campaigns"] = os.path.join(scratch, "nothing-here.parquet")
+    report = {r.table_name: r for r in jobs.input_schema_check(spark, paths | {n: os.path.join(src, f"{n}.parquet") for n in ("dispositions", "crm", "merchant_history")}).collect()}
+    assert report["campaigns"].rows == 0 and report["campaigns"].missing == "id,name"
+    with pytest.raises(SchemaMismatch):
+        require_valid_inputs(spark, paths, jobs.DAILY_TABLES)
