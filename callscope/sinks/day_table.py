@@ -55,5 +55,5 @@ def day_table_schema(df: DataFrame, partition: str = PARTITION) -> StructType:
 
 
 def quarantine(df: DataFrame, table: str) -> None:
-    """Write rows set aside by an audit to their own table (replacing its previous content)."""
-    df.write.mode("overwrite").parquet(table)
+    """Write rows set aside by an audit to their own, new table; an existing table is left alone."""
+    df.write.mode("errorifexists").parquet(table)

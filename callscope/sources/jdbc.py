@@ -82,5 +82,5 @@ def read_jdbc_table(
 
 
 def extract_table(df: DataFrame, path: str) -> None:
-    """Write an extract as a Parquet table (replacing an earlier extract at ``path``)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write an extract as a new Parquet table at ``path`` (fails if something is already there)."""
+    df.write.mode("errorifexists").parquet(path)
