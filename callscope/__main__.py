@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import logging
 
 from callscope import jobs
 from callscope.session import build_session
@@ -26,6 +27,8 @@ def main(argv=None) -> None:
     p.add_argument("--run-at", help="run instant for export_manifests, yyyy-MM-ddTHH:mm:ss")
     p.add_argument("--show", type=int, default=20)
     a = p.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = build_session(a.master)
     fn = getattr(jobs, a.job)
     params = inspect.signature(fn).parameters
