@@ -222,9 +222,15 @@ def disposition_order(df: DataFrame) -> list:
 
 
 def disposition_manifest(tables: CallTables, day, vendor: str = DEFAULT_VENDOR, as_of=None) -> DataFrame:
-    """One report day's disposition manifest, ordered by call start."""
-    rows = expand_weights(disposition_weighted(tables, [day], vendor, as_of))
-    return rows.orderBy(*disposition_order(rows)).select(*[F.col(f"`{c}`") for c in DISPOSITION_COLUMNS])
+    """One report day's disposition manifest, ordered by call start.
+
+    The weighted rows are sorted and then expanded: expansion is row-local
+    and keeps the order, and the sort moves one row per distinct printed row
+    instead of every copy.
+    """
+    rows = disposition_weighted(tables, [day], vendor, as_of)
+    ordered = rows.orderBy(*disposition_order(rows))
+    return expand_weights(ordered).select(*[F.col(f"`{c}`") for c in DISPOSITION_COLUMNS])
 
 
 def daily_backfill(tables: CallTables, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR) -> DataFrame:
