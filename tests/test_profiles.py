@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import math
 
+import pytest
+
 from callscope import jobs
 
 from conftest import tables_dir
@@ -37,8 +39,9 @@ def test_duration_quantiles_are_actual_values_near_the_exact_rank(spark):
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1e-9
 
 
-def test_top_phones_within_bounds(spark):
-    src = tables_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_top_phones_within_bounds(spark, scale):
+    src = tables_dir(scale)
     calls = spark.read.parquet(f"{src}/calls.parquet").where("phonenumber is not null")
     counts = collections.Counter(r.phonenumber for r in calls.select("phonenumber").collect())
     total = sum(counts.values())
