@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.times import as_date, day_bounds, ts_literal
+from callscope.functions.times import as_date, date_literal, day_bounds, ts_literal
 
 INBOUND_OUTBOUND: tuple[str, ...] = ("IN", "OUT")
 
@@ -45,7 +45,7 @@ def on_days(df: DataFrame, ts: str, days: Iterable) -> DataFrame:
     ranged = in_time_range(df, ts, start, end)
     if (wanted[-1] - wanted[0]).days + 1 == len(wanted):
         return ranged
-    return ranged.where(F.to_date(F.col(ts)).isin([d.isoformat() for d in wanted]))
+    return ranged.where(F.to_date(F.col(ts)).isin([date_literal(d) for d in wanted]))
 
 
 def of_types(df: DataFrame, types: Sequence[str] = INBOUND_OUTBOUND, column: str = "calltype") -> DataFrame:

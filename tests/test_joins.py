@@ -124,3 +124,19 @@ def test_number_rows_is_consecutive_in_order(spark):
 def test_unit_weight(spark):
     df = with_unit_weight(spark.range(3))
     assert [r.weight for r in df.collect()] == [1, 1, 1]
+
+
+def test_backfill_of_chosen_days_equals_those_days(spark):
+    import os
+
+    from callscope import jobs
+    from callscope.plans import manifests
+    from callscope.sources.tables import load_tables
+
+    tables = load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), jobs.DAILY_TABLES)
+    days = [dt.date(2024, 1, 3), dt.date(2024, 1, 15), dt.date(2024, 1, 16)]
+    chosen = collections.Counter(map(tuple, manifests.daily_backfill(tables, days).collect()))
+    everything = collections.Counter(
+        t for t in map(tuple, manifests.daily_backfill(tables).collect()) if t[0] in days
+    )
+    assert chosen == everything and sum(chosen.values()) > 0
