@@ -18,8 +18,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.functions.times import as_date
+from callscope.functions.times import as_date, report_day
 from callscope.operators.filters import INBOUND_OUTBOUND
+from callscope.operators.joins import recording_call_pairs as pair_recordings
 from callscope.plans import audits, columns, lookups, manifests, profiles, selections, volumes
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
@@ -112,9 +113,8 @@ def crm_ticket_scrub(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recording_call_pairs(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
-    from callscope.operators.joins import recording_call_pairs as pairs
-
-    return pairs(
+    """Every recording with every call of its account on the same calendar day (one day when given)."""
+    return pair_recordings(
         _table(spark, tables_dir, "calls"),
         _table(spark, tables_dir, "recordings"),
         None if day is None else [day],
@@ -289,8 +289,6 @@ def export_manifests(
 
     Returns (report, report day, folder, rows) per export.
     """
-    from callscope.functions.times import report_day
-
     out_root = _out(spark, out_root, "export_manifests")
     today, yesterday = report_day(run_at, 0), report_day(run_at, 1)
     done = []
