@@ -17,6 +17,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callscope.functions.times import as_date, report_day
 from callscope.operators.filters import INBOUND_OUTBOUND
@@ -25,7 +26,7 @@ from callscope.plans import audits, columns, lookups, manifests, profiles, selec
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
-from callscope.sinks.day_table import day_table_schema, quarantine, read_days, replace_days
+from callscope.sinks.day_table import day_table_schema, publish_days, quarantine, read_days, read_published, replace_days
 from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, schema_report, table_path
 from callscope.streaming import manifests as streams
 
@@ -204,11 +205,24 @@ def manifest_day_replace(
     vendor: str = DEFAULT_VENDOR,
     table: str | None = None,
 ) -> DataFrame:
-    """Write the daily manifest of ``days`` (all call days when None) into a day-partitioned
-    table, replacing exactly those days, and return the whole table."""
+    """Publish the daily manifest of ``days`` (all call days when None) as the current version
+    of those days in a versioned day table, and return every day's current rows.
+
+    Readers switch from the old to the new rows of all covered days in one
+    step; a run that stops part-way is never visible, and rerunning a day
+    publishes it again without duplicates. Other days are untouched.
+    """
     table = table or os.path.join(work_folder(spark, "manifest_day_replace"), "daily_manifest")
-    df = manifests.daily_backfill(_tables(spark, tables_dir, DAILY_TABLES), days, vendor)
-    return _write_and_read_days(spark, df, table, DAILY_COLUMNS)
+    tables = _tables(spark, tables_dir, DAILY_TABLES)
+    days = None if days is None else [as_date(d) for d in days]
+    df = manifests.daily_backfill(tables, days, vendor)
+    if days is None:
+        covered = volumes.call_days(tables.calls)
+    else:
+        covered = spark.createDataFrame([(d,) for d in days], "report_day date")
+    publish_days(df, covered, table)
+    row_schema = StructType([f for f in df.schema.fields if f.name != "report_day"])
+    return read_published(spark, table, row_schema).select("report_day", *DAILY_COLUMNS)
 
 
 # --- CSV exports ------------------------------------------------------------------

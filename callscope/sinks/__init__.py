@@ -1,14 +1,16 @@
 """Outputs: the CSV manifest writer and day-partitioned tables."""
 
 from callscope.sinks.csv_manifest import CsvRun, header_record, number_rows, run_folder, write_manifest_csv
-from callscope.sinks.day_table import quarantine, read_days, replace_days, write_days
+from callscope.sinks.day_table import publish_days, quarantine, read_days, read_published, replace_days, write_days
 
 __all__ = [
     "CsvRun",
     "header_record",
     "number_rows",
+    "publish_days",
     "quarantine",
     "read_days",
+    "read_published",
     "replace_days",
     "run_folder",
     "write_days",

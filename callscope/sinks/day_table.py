@@ -1,18 +1,22 @@
 """Tables partitioned by report day, where a run replaces whole days.
 
-A manifest table holds every report day in its own ``report_day=`` folder.
-Writing a day uses dynamic partition overwrite: the new rows are written
-under a staging folder by Spark's commit protocol and only the days present
-in the new output replace their old folders when the job commits; other days
-are not touched. A run that stops before committing leaves the table as it
-was, and rerunning a day (or a stopped run) simply replaces that day again,
-so restarts never duplicate rows.
+Two forms:
+
+- A plain day-partitioned table (:func:`replace_days`): dynamic partition
+  overwrite writes the new rows under a staging folder and, when the job
+  commits, only the days present in the new output replace their folders;
+  other days are untouched and a failed run changes nothing. Used for
+  backfill outputs.
+- A versioned day table (:func:`publish_days`, :func:`read_published`):
+  every run adds a version and switches readers with one marker file, so
+  readers never see a day half-replaced or missing. Used for the manifest
+  table that reports read while it is being rewritten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 PARTITION = "report_day"
 
@@ -57,3 +61,83 @@ def day_table_schema(df: DataFrame, partition: str = PARTITION) -> StructType:
 def quarantine(df: DataFrame, table: str) -> None:
     """Write rows set aside by an audit to their own, new table; an existing table is left alone."""
     df.write.mode("errorifexists").parquet(table)
+
+
+# --- versioned day table ----------------------------------------------------------------
+#
+# A table where each run writes its days as a new version and then switches
+# readers to it in one step:
+#
+#   <table>/versions/report_day=D/run=R/part-*   rows of day D written by run R
+#   <table>/current/part-*                       (report_day, run) markers
+#
+# A run first writes its rows (Spark's commit protocol makes them appear when
+# the job commits), then appends one marker file naming its run for every day
+# it covers. Readers take, per day, the rows of the newest marked run. Until
+# the marker file exists no reader sees the new rows; once it exists every
+# reader sees all of them. A run that stops before its marker leaves readers
+# on the previous version, and rerunning simply publishes a newer one, so
+# nothing is ever doubled. A day covered by a run with no rows reads as empty.
+# Superseded versions stay on storage until removed by retention.
+
+RUN = "run"
+MARKERS = "current"
+VERSIONS = "versions"
+
+
+def new_run_id() -> str:
+    """A run id that sorts in start order (UTC time to the microsecond, then a random suffix)."""
+    import datetime as dt
+    import uuid
+
+    return "r" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def write_day_version(df: DataFrame, table: str, run: str, partition: str = PARTITION) -> None:
+    """Write ``df``'s rows as version ``run`` of their days (not yet visible to readers)."""
+    from pyspark.sql import functions as F
+
+    (
+        df.withColumn(RUN, F.lit(run))
+        .hint("rebalance", partition)
+        .write.mode("append")
+        .partitionBy(partition, RUN)
+        .parquet(f"{table}/{VERSIONS}")
+    )
+
+
+def mark_days_current(days: DataFrame, table: str, run: str, partition: str = PARTITION) -> None:
+    """Point readers of ``days`` (a frame with ``report_day``) at version ``run``, in one file."""
+    from pyspark.sql import functions as F
+
+    days.select(F.col(partition).cast("date").alias(partition), F.lit(run).alias(RUN)).distinct().coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{table}/{MARKERS}")
+
+
+def publish_days(df: DataFrame, days: DataFrame, table: str, partition: str = PARTITION) -> str:
+    """Replace ``days`` in the versioned table with the rows of ``df``; returns the run id."""
+    run = new_run_id()
+    write_day_version(df, table, run, partition)
+    mark_days_current(days, table, run, partition)
+    return run
+
+
+def read_published(spark: SparkSession, table: str, row_schema: StructType, partition: str = PARTITION) -> DataFrame:
+    """The current rows of every published day (``row_schema`` without ``report_day``).
+
+    The markers give the newest run per day: at most one run id per day, a
+    small metadata list that is read first so the scan of the versions only
+    lists the folders of current runs (superseded runs are pruned by
+    partition filter). A semi-join on (day, run) then keeps exactly each
+    day's current version.
+    """
+    from pyspark.sql import functions as F
+
+    markers = spark.read.schema(f"{partition} date, {RUN} string").parquet(f"{table}/{MARKERS}")
+    newest = markers.groupBy(partition).agg(F.max(RUN).alias(RUN))
+    current_runs = sorted({r[RUN] for r in newest.select(RUN).distinct().collect()})
+    full = StructType(list(row_schema.fields) + [StructField(partition, DateType(), True), StructField(RUN, StringType(), True)])
+    rows = spark.read.schema(full).option("basePath", f"{table}/{VERSIONS}").parquet(f"{table}/{VERSIONS}")
+    rows = rows.where(F.col(RUN).isin(current_runs))
+    return rows.join(newest, [partition, RUN], "left_semi").drop(RUN)

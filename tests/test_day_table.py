@@ -1,4 +1,4 @@
-"""Day-partitioned manifest table: reruns replace a day, failed runs leave it untouched."""
+"""Day tables: reruns replace a day, stopped runs stay invisible, other days are untouched."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callscope import jobs
 from callscope.plans import manifests
-from callscope.sinks.day_table import read_days, replace_days
+from callscope.sinks.day_table import new_run_id, read_published, write_day_version
 from callscope.sources.tables import load_tables
 
 from conftest import tables_dir
@@ -21,26 +22,46 @@ def _bag(df):
     return collections.Counter(tuple(r) for r in df.select("report_day", *manifests.DAILY_COLUMNS).collect())
 
 
-def test_reruns_and_failed_runs(spark, scratch):
+def _current(spark, table, like):
+    schema = StructType([f for f in like.schema.fields if f.name != "report_day"])
+    return _bag(read_published(spark, table, schema))
+
+
+def test_reruns_stopped_runs_and_empty_days(spark, scratch):
     src = tables_dir("sf0.001")
     tables = load_tables(spark, src, jobs.DAILY_TABLES)
     table = os.path.join(scratch, "daily")
-    want = _bag(manifests.daily_backfill(tables))
+    everything = manifests.daily_backfill(tables)
+    want = _bag(everything)
     assert _bag(jobs.manifest_day_replace(spark, src, table=table)) == want
-    # Rerunning some days replaces them exactly once.
+    # Rerunning some days publishes them again, exactly once.
     days = [dt.date(2024, 1, 3), dt.date(2024, 1, 15)]
-    jobs.manifest_day_replace(spark, src, days=days, table=table)
-    assert _bag(read_days(spark, table)) == want
-    # A run that dies part-way leaves every day as it was.
+    assert _bag(jobs.manifest_day_replace(spark, src, days=days, table=table)) == want
+    # A run that dies while writing rows is never visible.
     broken = manifests.daily_backfill(tables, [dt.date(2024, 1, 20)]).withColumn(
         "ticketId", F.when(F.col("callType") == "INBOUND", F.raise_error("stopped")).otherwise(F.col("ticketId"))
     )
     with pytest.raises(Exception):
-        replace_days(broken, table)
-    assert _bag(read_days(spark, table)) == want
+        write_day_version(broken, table, new_run_id())
+    assert _current(spark, table, everything) == want
+    # A run that wrote all its rows but stopped before switching readers is invisible too.
+    write_day_version(manifests.daily_backfill(tables, [dt.date(2024, 1, 20)]), table, new_run_id())
+    assert _current(spark, table, everything) == want
     # Restarting that day completes it without duplicates.
-    jobs.manifest_day_replace(spark, src, days=[dt.date(2024, 1, 20)], table=table)
-    assert _bag(read_days(spark, table)) == want
+    assert _bag(jobs.manifest_day_replace(spark, src, days=[dt.date(2024, 1, 20)], table=table)) == want
+
+
+def test_day_published_without_rows_reads_empty(spark, scratch):
+    src = tables_dir("sf0.001")
+    table = os.path.join(scratch, "daily")
+    jobs.manifest_day_replace(spark, src, days=[dt.date(2024, 1, 15)], table=table)
+    empty_source = os.path.join(scratch, "no-calls")
+    os.makedirs(empty_source)
+    for name in jobs.DAILY_TABLES:
+        df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        (df.limit(0) if name in ("calls", "recordings") else df).write.parquet(os.path.join(empty_source, f"{name}.parquet"))
+    after = jobs.manifest_day_replace(spark, empty_source, days=[dt.date(2024, 1, 15)], table=table)
+    assert after.count() == 0
 
 
 def test_backfill_writes_one_folder_per_day(spark, scratch):
