@@ -22,10 +22,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    # Planning estimates a Parquet table by its compressed file size; decoded
-    # rows are several times larger, so scale the estimate before comparing it
-    # with the broadcast threshold. Run-time (adaptive) decisions use real sizes.
-    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
