@@ -107,3 +107,19 @@ def test_stream_stopped_mid_run_resumes_exactly(spark, scratch):
     want = _bag(manifests.daily_backfill(load(spark, src, jobs.DAILY_TABLES)))
     got = _bag(spark.read.parquet(table).select("report_day", *manifests.DAILY_COLUMNS))
     assert got == want
+
+
+def test_streaming_disposition_manifest_resumes_to_the_backfill(spark, scratch):
+    src = tables_dir("sf0.001")
+    calls = _split(spark, src, "calls", scratch, 4)
+    recs = _split(spark, src, "recordings", scratch, 4)
+    calls_in, recs_in, out = (os.path.join(scratch, d) for d in ("c", "r", "out"))
+    _arrive(calls[:3], calls_in)
+    _arrive(recs[1:], recs_in)
+    jobs.streaming_disposition_manifest(spark, src, calls_in, recs_in, out_root=out, max_files_per_trigger=1)
+    _arrive(calls[3:], calls_in)
+    _arrive(recs[:1], recs_in)
+    got = jobs.streaming_disposition_manifest(spark, src, calls_in, recs_in, out_root=out, max_files_per_trigger=1)
+    want = manifests.disposition_backfill(load_tables(spark, src, jobs.DISPOSITION_TABLES))
+    assert got.columns == want.columns
+    assert _bag(got) == _bag(want)
