@@ -80,3 +80,11 @@ def test_absent_table_is_reported_and_stops_the_run(spark, scratch):
     assert report["campaigns"].rows == 0 and report["campaigns"].missing == "id,name"
     with pytest.raises(SchemaMismatch):
         require_valid_inputs(spark, paths, jobs.DAILY_TABLES)
+
+
+def test_quarantine_table_is_written_once(spark, scratch):
+    target = os.path.join(scratch, "quarantine")
+    rows = jobs.unmatchable_rows(spark, tables_dir("sf0.001"), out_table=target)
+    assert rows.count() == rows.where("accountcode is null or event_time is null").count() > 0
+    with pytest.raises(Exception):
+        jobs.unmatchable_rows(spark, tables_dir("sf0.001"), out_table=target)
