@@ -196,7 +196,9 @@ def merchant_weights(
     prod_j z_j. The weights of an account sum to prod_j m_j.
 
     Output: accountcode, merchantid, weight, one row per (account, list,
-    value) plus one NULL row per account where some combination is all NULL.
+    value) that some combination prints (a value behind a list without NULL
+    rows is never printed and is left out) plus one NULL row per account
+    where some combination is all NULL.
     The per-account arrays hold one entry per list, so they are bounded by
     the number of lists however hot an account is.
     """
@@ -224,8 +226,10 @@ def merchant_weights(
     )
     before = product(F.filter(lists, lambda x: x["prio"] < prio), "z")
     after = product(F.filter(lists, lambda x: x["prio"] > prio), "n")
-    found = values.join(per_account, "accountcode").select(
-        "accountcode", "merchantid", (F.col("c") * before * after).alias(WEIGHT)
+    found = (
+        values.join(per_account, "accountcode")
+        .select("accountcode", "merchantid", (F.col("c") * before * after).alias(WEIGHT))
+        .where(F.col(WEIGHT) > 0)
     )
     none_found = (
         per_account.select("accountcode", product(lists, "z").alias(WEIGHT))

@@ -140,3 +140,15 @@ def test_backfill_of_chosen_days_equals_those_days(spark):
         t for t in map(tuple, manifests.daily_backfill(tables).collect()) if t[0] in days
     )
     assert chosen == everything and sum(chosen.values()) > 0
+
+
+def test_merchant_priority_order_and_unknown_lists(spark):
+    from callscope.operators.joins import merchant_weights
+
+    # Made-up lead rows: list 3 and list 0 disagree, list 42 is not one of the ten.
+    rows = [(1, 3, "A", "M3", None), (2, 0, "A", "M0", None), (3, 42, "A", "M42", None)]
+    mh = spark.createDataFrame(rows, declared_schema("merchant_history"))
+    default = {(r.merchantid, r.weight) for r in merchant_weights(mh).collect()}
+    assert default == {("M0", 1)}
+    reordered = {(r.merchantid, r.weight) for r in merchant_weights(mh, shards=(3, 0)).collect()}
+    assert reordered == {("M3", 1)}
