@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, toxicity
+from callscope.llm import exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, packing, quality, toxicity
 
 HELD_OUT_FOLD = 2
 
@@ -44,6 +44,17 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the runs of lines that repeat earlier ones."""
+    return line_dedup.drop_repeated_lines(documents(spark, tables))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log-probability; a tenth of the documents is held out from learning."""
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    return language_model.score_texts(documents(spark, tables), ~held_out).withColumn("held_out", held_out)
+
+
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document the mix takes."""
     return mixing.taken_words(documents(spark, tables))
