@@ -27,6 +27,7 @@ STEP_TOKENS = 16 * TIERS[-1]
 END_OF_DOCUMENT = 1
 WAITING = 2000
 ID_BYTES = 4
+_ENDS = [".", ",", ";", ":", "!", "?"]
 _CHUNKS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, tier int, step_group long"
@@ -41,12 +42,36 @@ class ChunkTokenizer:
 
     known: dict[str, "ChunkTokenizer"] = {}
 
-    def __init__(self, path: str, most_chunks: int = 600_000):
+    def __init__(self, path: str, most_chunks: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_chunks = most_chunks
         self.ids: dict[str, bytes] = {}
+        # Whether a word of plain letters goes to the model as it is, in lower case.
+        self.direct = self._whole(["Word"])[0] == self._modelled("word")
+
+    def _whole(self, chunks: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [b"".join([i.to_bytes(ID_BYTES, "little") for i in encoding.ids]) for encoding in found]
+
+    def _modelled(self, word: str) -> bytes:
+        return b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self.tokenizer.model.tokenize(word)])
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember new chunks, a word and the full stops or commas after it by themselves."""
+        ids, whole = self.ids, []
+        for chunk in chunks:
+            word = chunk.rstrip(".,;:!?")
+            end = chunk[len(word) :]
+            if not (self.direct and word.isascii() and word.isalpha()) or end and end not in ids:
+                whole.append(chunk)
+                continue
+            lower = word.lower()
+            if lower not in ids:
+                ids[lower] = self._modelled(lower)
+            ids[chunk] = ids[lower] + ids[end] if end else ids[lower]
+        ids.update(zip(whole, self._whole(whole)))
 
     @classmethod
     def at(cls, path: str) -> ChunkTokenizer:
@@ -66,9 +91,9 @@ class ChunkTokenizer:
             pass
         if len(ids) > self.most_chunks:
             ids.clear()
-        new = [c for c in set(chunks) if c not in ids]
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids[chunk] = b"".join([i.to_bytes(ID_BYTES, "little") for i in encoding.ids])
+        if "." not in ids:
+            ids.update(zip(_ENDS, self._whole(_ENDS)))
+        self._learn({c for c in chunks if c not in ids})
         return b"".join([ids[c] for c in chunks])
 
 
