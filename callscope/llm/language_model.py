@@ -10,7 +10,7 @@ The whole automaton would outgrow any task, so documents are dealt into blocks
 of bounded size, and each block gets the part of the automaton that its texts
 can reach. Counts cover all training documents: each block sends the counts of
 its own n-grams, totals are made per range of n-gram hashes, and each block gets
-back the totals of the n-grams it asked for.
+back the totals of its n-grams in the order it sent them.
 
 Tokens are words in lower case (A to Z only) and one end after each text.
 """
@@ -31,7 +31,8 @@ END = np.uint64(0x1234567)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_COUNTS = ["words", "word_counts", "pairs", "pair_counts"]
+# Pairs are told apart by the upper 48 bits of their hash, words by all 64.
+_PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +45,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def pairs(token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The token before each one (an end before a text's first) and the hash of both."""
     before = np.r_[END, token[:-1]][: len(token)]
-    return before, mixed(before * _PAIR + token)
+    return before, mixed(before * _PAIR + token) & _PAIR_BITS
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +87,8 @@ class Automaton:
         return count, np.log10(arc + failure * root)
 
 
-def _count_blocks(table: pa.Table, ranges: int) -> pa.Table:
-    """N-grams of one block with their counts in its training texts, by range of hashes."""
+def _ngrams(table: pa.Table) -> list[np.ndarray]:
+    """The words and pairs of one block, sorted, each with counts in its training texts."""
     kinds: list[list[np.ndarray]] = [[], [], [], []]
     done = 0
     learn = np.asarray(table["learn"].combine_chunks().cast(pa.int8()))
@@ -99,32 +100,41 @@ def _count_blocks(table: pa.Table, ranges: int) -> pa.Table:
             found = _summed(keys, counts)
             kinds[at].append(found[0])
             kinds[at + 1].append(found[1])
-    sums = [x for at in (0, 2) for x in _summed(np.concatenate(kinds[at]), np.concatenate(kinds[at + 1]))]
+    return [x for at in (0, 2) for x in _summed(np.concatenate(kinds[at]), np.concatenate(kinds[at + 1]))]
+
+
+def _count_block(table: pa.Table, ranges: int) -> pa.Table:
+    """A block's n-grams and counts, cut into ranges of hashes."""
+    words_, word_counts, pairs_, pair_counts = _ngrams(table)
     edges = np.array([(1 << 64) * k // ranges for k in range(1, ranges)], np.uint64)
-    cuts = [np.r_[0, np.searchsorted(sums[at], edges), len(sums[at])] for at in (0, 0, 2, 2)]
-    columns = {name: pa.array([x[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for name, x, cut in zip(_COUNTS, sums, cuts)}
-    block = table["block"][0].as_py()
-    return pa.table({"range": pa.array(range(ranges), pa.int64()), "block": pa.array([block] * ranges, pa.int64()), **columns})
+    word_cuts, pair_cuts = (np.r_[0, np.searchsorted(x, edges), len(x)] for x in (words_, pairs_))
+    pair_bytes = pairs_.view(np.uint8).reshape(-1, 8)[:, 2:]
 
+    def cut(x: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        return pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
 
-def _arrays(table: pa.Table, name: str) -> list[np.ndarray]:
-    kind = np.uint32 if name.endswith("counts") else np.uint64
-    return [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
+    return pa.table({
+        "range": pa.array(range(ranges), pa.int64()), "block": pa.array([table["block"][0].as_py()] * ranges, pa.int64()),
+        "words": cut(words_, word_cuts), "word_counts": cut(word_counts, word_cuts), "pairs": cut(pair_bytes, pair_cuts), "pair_counts": cut(pair_counts, pair_cuts),
+    })
 
 
 def _total_range(table: pa.Table) -> pa.Table:
-    """Totals for each block's n-grams in one range; pairs seen less than twice are left out."""
-    out = {"block": table["block"]}
-    facts = [0, 0]
-    for keys_name, counts_name, least in (("words", "word_counts", 0), ("pairs", "pair_counts", 2)):
-        keys = _arrays(table, keys_name)
-        found, totals = _summed(np.concatenate(keys), np.concatenate(_arrays(table, counts_name)))
-        if keys_name == "words":
-            facts = [int(totals.sum(dtype=np.int64)), int((totals > 0).sum())]
-        found, totals = found[totals >= least], totals[totals >= least]
-        kept = [k[np.isin(k, found, assume_unique=True)] if least else k for k in keys]
-        out[keys_name] = pa.array([k.tobytes() for k in kept], pa.binary())
-        out[counts_name] = pa.array([totals[np.searchsorted(found, k)].tobytes() for k in kept], pa.binary())
+    """Totals for each block's n-grams in one range, in the order they came; pairs seen once count as unseen."""
+    out = {"range": table["range"], "block": table["block"]}
+    for name in ("word", "pair"):
+        keys = [np.frombuffer(x.as_buffer(), np.uint8) for x in table[name + "s"]]
+        if name == "pair":
+            keys = [np.pad(k.reshape(-1, 6), ((0, 0), (2, 0))).ravel() for k in keys]
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table[name + "_counts"]])
+        found, at = np.unique(np.concatenate(keys).view(np.uint64), return_inverse=True)
+        totals = np.bincount(at, counts, len(found)).astype(np.uint32)
+        if name == "word":
+            facts = int(totals.sum(dtype=np.int64)), int((totals > 0).sum())
+        else:
+            totals[totals == 1] = 0
+        ends = np.cumsum([len(k) // 8 for k in keys])
+        out[name + "_totals"] = pa.array([x.tobytes() for x in np.split(totals[at], ends[:-1])], pa.binary())
     rest = [0] * (len(table) - 1)
     return pa.table({**out, "tokens": pa.array([facts[0], *rest], pa.int64()), "types": pa.array([facts[1], *rest], pa.int64())})
 
@@ -132,10 +142,11 @@ def _total_range(table: pa.Table) -> pa.Table:
 def _score_block(docs: pa.Table, counts: pa.Table) -> pa.Table:
     if not len(docs):
         return pa.table({c: pa.array([], t) for c, t in _SCORED.items()})
-    gathered = [np.concatenate(_arrays(counts, name)) for name in _COUNTS]
-    order = [np.argsort(gathered[0]), np.argsort(gathered[2])]
+    counts = counts.sort_by("range")
+    word_totals, pair_totals = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in counts[c]]) for c in ("word_totals", "pair_totals"))
+    words_, _, pairs_, _ = _ngrams(docs)
     total, types = counts["all_tokens"][0].as_py(), counts["all_types"][0].as_py()
-    automaton = Automaton(gathered[0][order[0]], gathered[1][order[0]], gathered[2][order[1]], gathered[3][order[1]], total)
+    automaton = Automaton(words_, word_totals, pairs_, pair_totals, total)
     rows: list[list[np.ndarray]] = [[], [], [], []]
     for part in slices(docs["text"].combine_chunks()):
         token, bounds = tokens(part)
@@ -166,9 +177,9 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
     )
-    counts = "words binary, word_counts binary, pairs binary, pair_counts binary"
-    counted = dealt.groupBy("block").applyInArrow(lambda t: _count_blocks(t, ranges), f"range long, block long, {counts}")
-    totals = counted.groupBy("range").applyInArrow(_total_range, f"block long, {counts}, tokens long, types long")
+    ngrams = "range long, block long, words binary, word_counts binary, pairs binary, pair_counts binary"
+    counted = dealt.groupBy("block").applyInArrow(lambda t: _count_block(t, ranges), ngrams)
+    totals = counted.groupBy("range").applyInArrow(_total_range, "range long, block long, word_totals binary, pair_totals binary, tokens long, types long")
     everything = totals.agg(F.sum("tokens").alias("all_tokens"), F.sum("types").alias("all_types"))
     known = totals.drop("tokens", "types").withColumns({c: everything.select(c).scalar() for c in ("all_tokens", "all_types")})
     return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
