@@ -67,7 +67,7 @@ def _doubled(ranks: DataFrame, length: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Lines in later copies of repeated runs: doc (doc_id, text_key) and the line's index ``at``."""
-    ranks, length, runs = checkpointed(_first_ranks(_line_table(docs, least_words))), 1, None
+    ranks, length, runs = checkpointed(_first_ranks(checkpointed(_line_table(docs, least_words)))), 1, None
     while length <= least_words:
         fitting = ranks.where((F.col("run") >= length) & (F.col("run") < 2 * length))
         ends = ranks.select("doc", F.col("at").alias("end_at"), F.col("rank").alias("end_rank"))
