@@ -158,7 +158,7 @@ def near_links(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     sketched = docs.select(F.xxhash64(text).alias("key"), _sketches(text).alias("sketches"))
     after = F.element_at("sketches", (F.col("n") + 1) % SKETCHES + 1)
-    rows = sketched.select("key", "sketches", F.posexplode("sketches").alias("n", "value")).select("key", "n", "value", after.alias("after")).distinct()
+    rows = checkpointed(sketched.select("key", "sketches", F.posexplode("sketches").alias("n", "value")).select("key", "n", "value", after.alias("after")).distinct())
     first = checkpointed(_stars(rows, ["n", "value"]))
 
     wanted = first.select("key").unionAll(first.select(F.col("center").alias("key"))).distinct()
