@@ -35,6 +35,8 @@ def main(argv=None) -> None:
     kwargs = {}
     if a.day and "day" in params:
         kwargs["day"] = a.day
+    elif a.day and "days" in params:
+        kwargs["days"] = [a.day]
     if a.vendor and "vendor" in params:
         kwargs["vendor"] = a.vendor
     if a.out:

@@ -1,7 +1,8 @@
 """Timestamp and report-day expressions.
 
-Timestamps are zone-less (``timestamp_ntz``), so none of these depend on the
-session time zone.
+Timestamps are zone-less (``timestamp_ntz``). Their texts are taken from the
+value itself: ``date_format`` would read it in the session's time zone and move
+times that a change to summer time skips.
 """
 
 from __future__ import annotations
@@ -14,15 +15,14 @@ from pyspark.sql import functions as F
 
 def seconds_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, the fraction dropped (never rounded); NULL stays NULL."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.substring_index(ts.cast("timestamp_ntz").cast("string"), ".", 1)
 
 
 def full_text(ts: Column) -> Column:
     """As :func:`seconds_text`, plus ``.ffffff`` when the microseconds are not zero."""
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.when(fraction == F.lit("000000"), seconds_text(ts)).otherwise(
-        F.concat(seconds_text(ts), F.lit("."), fraction)
-    )
+    text = ts.cast("timestamp_ntz").cast("string")  # without the zeros at the end of a fraction
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(text.contains("."), F.concat(seconds_text(ts), F.lit("."), fraction)).otherwise(text)
 
 
 def day_stamp(day: Column) -> Column:

@@ -26,8 +26,8 @@ from callscope.plans import audits, columns, lookups, manifests, profiles, selec
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
-from callscope.sinks.day_table import day_table_schema, publish_days, quarantine, read_days, read_published, replace_days
-from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, schema_report, table_path
+from callscope.sinks.day_table import day_table_schema, publish_days, quarantine, read_days, read_published
+from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, require_valid_inputs, schema_report, table_path
 from callscope.streaming import manifests as streams
 
 log = logging.getLogger(__name__)
@@ -165,37 +165,45 @@ def disposition_manifest(spark: SparkSession, tables_dir, day=DEFAULT_DAY, vendo
     return manifests.disposition_manifest(_tables(spark, tables_dir, DISPOSITION_TABLES), day, vendor)
 
 
-def _write_and_read_days(spark: SparkSession, df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    replace_days(df, table)
-    return read_days(spark, table, day_table_schema(df)).select("report_day", *[F.col(f"`{c}`") for c in columns])
+def _publish_and_read(
+    spark: SparkSession, tables, backfill, days: Iterable | None, vendor: str, table: str, columns: Sequence[str], all_days: bool = False
+) -> DataFrame:
+    """Publish ``days`` of a manifest (all call days when None) and return their rows, or those of all days."""
+    days = None if days is None else [as_date(d) for d in days]
+    df = backfill(tables, days, vendor)
+    covered = volumes.call_days(tables.calls) if days is None else spark.createDataFrame([(d,) for d in days], "report_day date")
+    publish_days(df, covered, table)
+    row_schema = StructType([f for f in df.schema.fields if f.name != "report_day"])
+    rows = read_published(spark, table, row_schema).select("report_day", *[F.col(f"`{c}`") for c in columns])
+    return rows if days is None or all_days else rows.where(F.col("report_day").isin(days))
 
 
 def daily_manifest_backfill(
     spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR, out_root: str | None = None
 ) -> DataFrame:
-    """Rebuild the daily manifest of ``days`` (every call day when None) into a table with one
-    folder per report day under ``out_root`` and return it; a failed day can be rerun alone
-    with ``days=[day]``, which replaces only that day."""
-    df = manifests.daily_backfill(_tables(spark, tables_dir, DAILY_TABLES), days, vendor)
-    return _write_and_read_days(spark, df, _out(spark, out_root, "daily_manifest_backfill"), DAILY_COLUMNS)
+    """Rebuild the daily manifest of ``days`` (every call day when None) in the versioned day
+    table at ``out_root`` and return those days; a failed day can be rerun alone with
+    ``days=[day]``, which replaces only that day, also when it has no rows any more."""
+    table = _out(spark, out_root, "daily_manifest_backfill")
+    return _publish_and_read(spark, _tables(spark, tables_dir, DAILY_TABLES), manifests.daily_backfill, days, vendor, table, DAILY_COLUMNS)
 
 
 def merchant_manifest_backfill(
     spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR, out_root: str | None = None
 ) -> DataFrame:
-    """Rebuild the merchant manifest of ``days`` into a table with one folder per report day (see
+    """Rebuild the merchant manifest of ``days`` in a versioned day table (see
     :func:`daily_manifest_backfill`)."""
-    df = manifests.merchant_backfill(_tables(spark, tables_dir, MERCHANT_TABLES), days, vendor)
-    return _write_and_read_days(spark, df, _out(spark, out_root, "merchant_manifest_backfill"), MERCHANT_COLUMNS)
+    table = _out(spark, out_root, "merchant_manifest_backfill")
+    return _publish_and_read(spark, _tables(spark, tables_dir, MERCHANT_TABLES), manifests.merchant_backfill, days, vendor, table, MERCHANT_COLUMNS)
 
 
 def disposition_manifest_backfill(
     spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR, out_root: str | None = None
 ) -> DataFrame:
-    """Rebuild the disposition manifest of ``days`` into a table with one folder per report day (see
+    """Rebuild the disposition manifest of ``days`` in a versioned day table (see
     :func:`daily_manifest_backfill`); within a day, readers order rows by CREATED."""
-    df = manifests.disposition_backfill(_tables(spark, tables_dir, DISPOSITION_TABLES), days, vendor)
-    return _write_and_read_days(spark, df, _out(spark, out_root, "disposition_manifest_backfill"), DISPOSITION_COLUMNS)
+    table = _out(spark, out_root, "disposition_manifest_backfill")
+    return _publish_and_read(spark, _tables(spark, tables_dir, DISPOSITION_TABLES), manifests.disposition_backfill, days, vendor, table, DISPOSITION_COLUMNS)
 
 
 def manifest_day_replace(
@@ -214,20 +222,17 @@ def manifest_day_replace(
     """
     table = table or os.path.join(work_folder(spark, "manifest_day_replace"), "daily_manifest")
     tables = _tables(spark, tables_dir, DAILY_TABLES)
-    days = None if days is None else [as_date(d) for d in days]
-    df = manifests.daily_backfill(tables, days, vendor)
-    if days is None:
-        covered = volumes.call_days(tables.calls)
-    else:
-        covered = spark.createDataFrame([(d,) for d in days], "report_day date")
-    publish_days(df, covered, table)
-    row_schema = StructType([f for f in df.schema.fields if f.name != "report_day"])
-    return read_published(spark, table, row_schema).select("report_day", *DAILY_COLUMNS)
+    return _publish_and_read(spark, tables, manifests.daily_backfill, days, vendor, table, DAILY_COLUMNS, all_days=True)
 
 
 # --- CSV exports ------------------------------------------------------------------
 
 
+def _disposition_keys() -> list:
+    """The disposition manifest's order: call start, then the printed columns."""
+    return [F.col(START), *(F.col(f"`{c}`") for c in DISPOSITION_COLUMNS)]
+
+
 def _run_at(run_at):
     return run_at or dt.datetime.now()
 
@@ -285,7 +290,7 @@ def disposition_manifest_csv(
     folder = run_folder(_out(spark, out_root, "disposition_manifest_csv"), prefix, as_date(day), run_at)
     tables = _tables(spark, tables_dir, DISPOSITION_TABLES)
     rows = manifests.expand_weights(manifests.disposition_weighted(tables, [day], vendor))
-    run = write_manifest_csv(rows, DISPOSITION_COLUMNS, folder, order_keys=[F.col(START)])
+    run = write_manifest_csv(rows, DISPOSITION_COLUMNS, folder, order_keys=_disposition_keys())
     log.info("disposition manifest %s: %d rows", as_date(day), run.rows)
     return run.records.orderBy("line_no")
 
@@ -301,8 +306,10 @@ def export_manifests(
     """One scheduled export run at ``run_at``: the daily and merchant manifests of the run
     day and the disposition manifest of the previous day, each in its own folder.
 
+    Nothing is written when any input table has missing or mistyped columns.
     Returns (report, report day, folder, rows) per export.
     """
+    require_valid_inputs(spark, tables_dir, sorted({*DAILY_TABLES, *MERCHANT_TABLES, *DISPOSITION_TABLES}))
     out_root = _out(spark, out_root, "export_manifests")
     today, yesterday = report_day(run_at, 0), report_day(run_at, 1)
     done = []
@@ -316,7 +323,7 @@ def export_manifests(
         manifests.disposition_weighted(_tables(spark, tables_dir, DISPOSITION_TABLES), [yesterday], vendor)
     )
     folder = run_folder(out_root, prefixes[2], yesterday, run_at)
-    done.append(("disposition", yesterday, folder, write_manifest_csv(rows, DISPOSITION_COLUMNS, folder, [F.col(START)]).rows))
+    done.append(("disposition", yesterday, folder, write_manifest_csv(rows, DISPOSITION_COLUMNS, folder, _disposition_keys()).rows))
     for report, day, path, n in done:
         log.info("%s manifest %s: %d rows in %s", report, day, n, path)
     return done
@@ -480,10 +487,11 @@ def streaming_daily_manifest(
     )
     tables = streams.with_streams(_static_tables(spark, tables_dir, DAILY_TABLES), calls, recs)
     table = os.path.join(out_root, "table")
-    q = streams.append_by_day(streams.daily_manifest_stream(tables, vendor), table, os.path.join(out_root, "checkpoint"))
+    stream = streams.daily_manifest_stream(tables, vendor)
+    q = streams.append_by_day(stream, table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
     streams.release(tables)
-    return spark.read.parquet(table).select("report_day", *DAILY_COLUMNS)
+    return read_days(spark, table, day_table_schema(stream)).select("report_day", *DAILY_COLUMNS)
 
 
 def streaming_merchant_manifest(
@@ -503,10 +511,11 @@ def streaming_merchant_manifest(
     )
     tables = streams.with_streams(_static_tables(spark, tables_dir, MERCHANT_TABLES), calls, recs)
     table = os.path.join(out_root, "table")
-    q = streams.append_by_day(streams.merchant_manifest_stream(tables, vendor), table, os.path.join(out_root, "checkpoint"))
+    stream = streams.merchant_manifest_stream(tables, vendor)
+    q = streams.append_by_day(stream, table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
     streams.release(tables)
-    return spark.read.parquet(table).select("report_day", *MERCHANT_COLUMNS)
+    return read_days(spark, table, day_table_schema(stream)).select("report_day", *MERCHANT_COLUMNS)
 
 
 def streaming_disposition_manifest(
@@ -530,7 +539,7 @@ def streaming_disposition_manifest(
     q = streams.append_by_day(stream, table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
     streams.release(tables)
-    return spark.read.parquet(table).select(*[F.col(f"`{c}`") for c in stream.columns])
+    return read_days(spark, table, day_table_schema(stream)).select(*[F.col(f"`{c}`") for c in stream.columns])
 
 
 def streaming_call_counts(

@@ -76,7 +76,7 @@ def _match_keys(calls: DataFrame, days) -> DataFrame | None:
     aggregated, so a daily run never shuffles whole lead lists. Over many
     days the cut would select nearly everything and only add work.
     """
-    if days is None or len(days) != 1:
+    if days is None:
         return None
     return on_days(calls, "callstartdate", days)
 

@@ -1,7 +1,7 @@
 """Outputs: the CSV manifest writer and day-partitioned tables."""
 
 from callscope.sinks.csv_manifest import CsvRun, header_record, number_rows, run_folder, write_manifest_csv
-from callscope.sinks.day_table import publish_days, quarantine, read_days, read_published, replace_days, write_days
+from callscope.sinks.day_table import publish_days, quarantine, read_days, read_published
 
 __all__ = [
     "CsvRun",
@@ -11,8 +11,6 @@ __all__ = [
     "quarantine",
     "read_days",
     "read_published",
-    "replace_days",
     "run_folder",
-    "write_days",
     "write_manifest_csv",
 ]

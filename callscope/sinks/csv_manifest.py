@@ -96,7 +96,8 @@ def write_manifest_csv(
     spark = df.sparkSession
     record = csv_record(*[F.col(f"`{c}`") for c in columns]).alias("record")
     if order_keys is None:
-        body = df.select(record, F.lit(1).cast("long").alias("line_no"))
+        # Kept once, so the records returned are those written.
+        body = df.select(record, F.lit(1).cast("long").alias("line_no")).checkpoint(eager=True)
     else:
         keyed = df.select(record, *[k.alias(f"_k{i}") for i, k in enumerate(order_keys)])
         sort = [F.col(f"_k{i}").asc_nulls_last() for i in range(len(order_keys))] + [F.col("record")]

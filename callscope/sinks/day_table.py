@@ -1,16 +1,9 @@
 """Tables partitioned by report day, where a run replaces whole days.
 
-Two forms:
-
-- A plain day-partitioned table (:func:`replace_days`): dynamic partition
-  overwrite writes the new rows under a staging folder and, when the job
-  commits, only the days present in the new output replace their folders;
-  other days are untouched and a failed run changes nothing. Used for
-  backfill outputs.
-- A versioned day table (:func:`publish_days`, :func:`read_published`):
-  every run adds a version and switches readers with one marker file, so
-  readers never see a day half-replaced or missing. Used for the manifest
-  table that reports read while it is being rewritten.
+Every run adds a version of its days and switches readers with one marker file
+(:func:`publish_days`, :func:`read_published`), so readers never see a day
+half-replaced or missing. Streams append to plain tables with one folder per
+day (:func:`read_days`).
 """
 
 from __future__ import annotations
@@ -21,26 +14,6 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 PARTITION = "report_day"
 
 
-def replace_days(df: DataFrame, table: str, partition: str = PARTITION) -> None:
-    """Replace the days present in ``df`` in the Parquet table at ``table``.
-
-    A rebalance on the day lets adaptive execution gather each day into few
-    files while splitting a day too large for one task.
-    """
-    (
-        df.hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(table)
-    )
-
-
-def write_days(df: DataFrame, table: str, partition: str = PARTITION) -> None:
-    """Write a multi-day result as one folder per day (replacing those days)."""
-    replace_days(df, table, partition)
-
-
 def read_days(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
     """Read a day-partitioned table back; ``report_day`` is a date column.
 

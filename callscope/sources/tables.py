@@ -80,7 +80,8 @@ def conform_types(df: DataFrame, name: str) -> DataFrame:
         if df.schema[c].dataType == t:
             out.append(src)
         elif isinstance(t, T.LongType) and isinstance(df.schema[c].dataType, T.StringType):
-            out.append(src.try_cast("double").try_cast("long").alias(c))
+            # Whole numbers convert exactly; only text such as 12.9 goes through a double.
+            out.append(F.coalesce(src.try_cast("long"), src.try_cast("double").try_cast("long")).alias(c))
         else:
             out.append(src.try_cast(t).alias(c))
     return df.select(*out)
@@ -115,6 +116,9 @@ LIST_COLUMNS: dict[str, list[str]] = {
 }
 
 
+MERCHANT_LISTS = 10
+
+
 def read_lead_lists(spark: SparkSession, paths, name: str) -> DataFrame:
     """Stack lead lists stored as separate tables (UNION ALL, repeats kept) into ``name``'s layout.
 
@@ -123,7 +127,9 @@ def read_lead_lists(spark: SparkSession, paths, name: str) -> DataFrame:
     """
     from callscope.operators.reduce import stack_lists
 
-    frames = []
+    frames, paths = [], list(paths)
+    if name == "merchant_history" and len(paths) > MERCHANT_LISTS:
+        raise ValueError(f"{len(paths)} merchant lists given; reports know the priority of {MERCHANT_LISTS}")
     for path in paths:
         df = spark.read.parquet(path)
         missing = [c for c in LIST_COLUMNS[name] if c not in df.columns]

@@ -56,6 +56,13 @@ def prefer_rocksdb_state(spark: SparkSession) -> str:
     return chosen
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any file system Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(at) and files.getFileStatus(at).isFile()
+
+
 def read_stream(
     spark: SparkSession,
     path: str,
@@ -66,10 +73,10 @@ def read_stream(
     """A stream of the Parquet files appended under the folder ``path``, with the table's declared schema.
 
     ``file_glob`` limits the stream to matching file names, so one folder can
-    hold several tables; a path to a single ``.parquet`` file streams that
-    file's folder limited to that name. Files are taken in arrival order.
+    hold several tables; a path to a single file streams that file's folder
+    limited to that name. Files are taken in arrival order.
     """
-    if file_glob is None and path.endswith(".parquet"):
+    if file_glob is None and _is_file(spark, path):
         path, file_glob = os.path.dirname(path), os.path.basename(path)
     reader = spark.readStream.schema(declared_schema(name))
     if file_glob:
@@ -184,5 +191,5 @@ def write_call_counts(counts: DataFrame, table: str, checkpoint: str, available_
 
 def read_call_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current count per (call_day, calltype) from the published updates."""
-    updates = spark.read.parquet(table)
+    updates = spark.read.schema("call_day date, calltype string, calls long, batch_id long").parquet(table)
     return updates.groupBy("call_day", "calltype").agg(F.max_by("calls", "batch_id").cast("long").alias("calls"))

@@ -69,7 +69,7 @@ def test_backfill_writes_one_folder_per_day(spark, scratch):
     out = os.path.join(scratch, "bf")
     df = jobs.daily_manifest_backfill(spark, src, out_root=out)
     days = {r.report_day for r in df.select("report_day").distinct().collect()}
-    folders = {d for d in os.listdir(out) if d.startswith("report_day=")}
+    folders = {d for d in os.listdir(os.path.join(out, "versions")) if d.startswith("report_day=")}
     assert folders == {f"report_day={d.isoformat()}" for d in days}
 
 
