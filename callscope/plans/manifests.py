@@ -69,12 +69,11 @@ START = "_call_start"
 
 
 def _match_keys(calls: DataFrame, days) -> DataFrame | None:
-    """The report day's calls when one day is reported, else None.
+    """The calls of the days reported, or None when every day is.
 
-    Lead and CRM tables are then cut down to that day's phones and accounts
-    (a semi-join against a small, broadcast key set) before they are
-    aggregated, so a daily run never shuffles whole lead lists. Over many
-    days the cut would select nearly everything and only add work.
+    Lead and CRM tables are cut down to those days' phones and accounts by a
+    semi-join before they are aggregated, so a run over a few days never
+    aggregates whole lead lists.
     """
     if days is None:
         return None
