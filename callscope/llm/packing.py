@@ -27,7 +27,9 @@ STEP_TOKENS = 16 * TIERS[-1]
 END_OF_DOCUMENT = 1
 WAITING = 2000
 ID_BYTES = 4
-_ENDS = [".", ",", ";", ":", "!", "?"]
+# A word of Latin letters with marks around it, but none that could belong to a special token or a contraction.
+_MARKS = r"""[!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~]*"""
+_WORD = re.compile(f"({_MARKS})([A-Za-zÀ-ÖØ-öø-ÿ]+)({_MARKS})")
 _CHUNKS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, tier int, step_group long"
@@ -44,33 +46,42 @@ class ChunkTokenizer:
 
     def __init__(self, path: str, most_chunks: int = 1_500_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_chunks = most_chunks
         self.ids: dict[str, bytes] = {}
-        # Whether a word of plain letters goes to the model as it is, in lower case.
-        self.direct = self._whole(["Word"])[0] == self._modelled("word")
+        # How the model sees letters beyond ASCII, byte by byte.
+        bytewise = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): bytewise.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c.isalpha()}
+        # Whether words go to the model by themselves, in lower case.
+        self.direct = self._whole(["(Wörd.%"])[0] == self._whole(["("])[0] + self._modelled("wörd") + self._whole([".%"])[0]
 
     def _whole(self, chunks: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return [b"".join([i.to_bytes(ID_BYTES, "little") for i in encoding.ids]) for encoding in found]
 
     def _modelled(self, word: str) -> bytes:
-        return b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self.tokenizer.model.tokenize(word)])
+        seen = word if word.isascii() else word.translate(self.letters)
+        return b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self.tokenizer.model.tokenize(seen)])
 
     def _learn(self, chunks: set[str]) -> None:
-        """Remember new chunks, a word and the full stops or commas after it by themselves."""
+        """Remember new chunks; a word and the marks around it are learned by themselves."""
         ids, whole = self.ids, []
+        ids[""] = b""
         for chunk in chunks:
-            word = chunk.rstrip(".,;:!?")
-            end = chunk[len(word) :]
-            if not (self.direct and word.isascii() and word.isalpha()) or end and end not in ids:
+            match = _WORD.fullmatch(chunk) if self.direct else None
+            if match is None:
                 whole.append(chunk)
                 continue
-            lower = word.lower()
-            if lower not in ids:
-                ids[lower] = self._modelled(lower)
-            ids[chunk] = ids[lower] + ids[end] if end else ids[lower]
+            before, word, after = match.groups()
+            word = word.lower()
+            if word not in ids:
+                ids[word] = self._modelled(word)
+            for marks in (before, after):
+                if marks not in ids:
+                    ids[marks] = self._whole([marks])[0]
+            ids[chunk] = ids[before] + ids[word] + ids[after]
         ids.update(zip(whole, self._whole(whole)))
 
     @classmethod
@@ -91,8 +102,6 @@ class ChunkTokenizer:
             pass
         if len(ids) > self.most_chunks:
             ids.clear()
-        if "." not in ids:
-            ids.update(zip(_ENDS, self._whole(_ENDS)))
         self._learn({c for c in chunks if c not in ids})
         return b"".join([ids[c] for c in chunks])
 
