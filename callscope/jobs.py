@@ -21,13 +21,16 @@ from pyspark.sql.types import StructType
 
 from callscope.functions.times import as_date, report_day
 from callscope.operators.filters import INBOUND_OUTBOUND
+from callscope.operators.joins import own_calls
 from callscope.operators.joins import recording_call_pairs as pair_recordings
 from callscope.plans import audits, columns, lookups, manifests, profiles, selections, volumes
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
 from callscope.sinks.day_table import day_table_schema, publish_days, quarantine, read_days, read_published
+from callscope.sources.csv_manifests import read_csv_manifests
 from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, require_valid_inputs, schema_report, table_path
+from callscope.streaming import call_log
 from callscope.streaming import manifests as streams
 
 log = logging.getLogger(__name__)
@@ -309,26 +312,60 @@ def export_manifests(
     Nothing is written when any input table has missing or mistyped columns.
     Returns (report, report day, folder, rows) per export.
     """
-    require_valid_inputs(spark, tables_dir, sorted({*DAILY_TABLES, *MERCHANT_TABLES, *DISPOSITION_TABLES}))
-    out_root = _out(spark, out_root, "export_manifests")
-    today, yesterday = report_day(run_at, 0), report_day(run_at, 1)
+    days = (report_day(run_at, 0), report_day(run_at, 0), report_day(run_at, 1))
+    return _export_reports(spark, tables_dir, days, run_at, vendor, _out(spark, out_root, "export_manifests"), prefixes)
+
+
+def report_day_export(
+    spark: SparkSession,
+    tables_dir,
+    day=DEFAULT_DAY,
+    vendor: str = DEFAULT_VENDOR,
+    out_root: str | None = None,
+    prefixes: tuple[str, str, str] = ("daily", "merchant", "disposition"),
+    run_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Export all three manifests of one day and return what was written: report, report_day, rows, bytes.
+
+    Nothing is written when any input table has missing or mistyped columns.
+    """
+    out_root = _out(spark, out_root, "report_day_export")
+    done = _export_reports(spark, tables_dir, [as_date(day)] * 3, _run_at(run_at), vendor, out_root, prefixes)
+    log_rows = []
+    for report, of_day, folder, rows in done:
+        size = spark.read.format("binaryFile").load(folder).agg(F.sum("length")).first()[0]
+        log_rows.append((report, of_day, rows, size))
+    return spark.createDataFrame(log_rows, "report string, report_day date, rows long, bytes long")
+
+
+def _export_reports(
+    spark: SparkSession, tables_dir, days: Sequence[dt.date], run_at: dt.datetime, vendor: str, out_root: str, prefixes: Sequence[str]
+) -> list[tuple[str, dt.date, str, int]]:
+    """Check all inputs, then write the daily, merchant and disposition manifests of ``days``."""
+    require_valid_inputs(spark, tables_dir, TABLE_NAMES)
+    tables = _tables(spark, tables_dir, TABLE_NAMES)
+    disposition = manifests.expand_weights(manifests.disposition_weighted(tables, [days[2]], vendor))
+    exports = [
+        ("daily", manifests.daily_manifest(tables, days[0], vendor), DAILY_COLUMNS, run_at.date(), None),
+        ("merchant", manifests.merchant_manifest(tables, days[1], vendor), MERCHANT_COLUMNS, run_at.date(), None),
+        ("disposition", disposition, DISPOSITION_COLUMNS, days[2], _disposition_keys()),
+    ]
     done = []
-    daily = manifests.daily_manifest(_tables(spark, tables_dir, DAILY_TABLES), today, vendor)
-    folder = run_folder(out_root, prefixes[0], run_at.date(), run_at)
-    done.append(("daily", today, folder, write_manifest_csv(daily, DAILY_COLUMNS, folder).rows))
-    merchant = manifests.merchant_manifest(_tables(spark, tables_dir, MERCHANT_TABLES), today, vendor)
-    folder = run_folder(out_root, prefixes[1], run_at.date(), run_at)
-    done.append(("merchant", today, folder, write_manifest_csv(merchant, MERCHANT_COLUMNS, folder).rows))
-    rows = manifests.expand_weights(
-        manifests.disposition_weighted(_tables(spark, tables_dir, DISPOSITION_TABLES), [yesterday], vendor)
-    )
-    folder = run_folder(out_root, prefixes[2], yesterday, run_at)
-    done.append(("disposition", yesterday, folder, write_manifest_csv(rows, DISPOSITION_COLUMNS, folder, _disposition_keys()).rows))
-    for report, day, path, n in done:
-        log.info("%s manifest %s: %d rows in %s", report, day, n, path)
+    for (report, rows, columns, stamp, order), day, prefix in zip(exports, days, prefixes):
+        run = write_manifest_csv(rows, columns, run_folder(out_root, prefix, stamp, run_at), order)
+        log.info("%s manifest %s: %d rows in %s", report, day, run.rows, run.folder)
+        done.append((report, day, run.folder, run.rows))
     return done
 
 
+def load_daily_csv(spark: SparkSession, csv_root: str, prefix: str = "daily", out_table: str | None = None) -> DataFrame:
+    """Load the daily manifests delivered under ``csv_root``, each date's latest run only, into a new table."""
+    out_table = out_table or os.path.join(work_folder(spark, "load_daily_csv"), "daily_manifest")
+    rows = read_csv_manifests(spark, csv_root, prefix, DAILY_COLUMNS)
+    rows.write.parquet(out_table)
+    return spark.read.schema(rows.schema).parquet(out_table)
+
+
 # --- audits -----------------------------------------------------------------------
 
 
@@ -340,6 +377,11 @@ def orphan_recordings(spark: SparkSession, tables_dir: str, days: Iterable | Non
     return audits.orphan_recordings(_table(spark, tables_dir, "calls"), _table(spark, tables_dir, "recordings"), days)
 
 
+def recording_own_call(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recording with the one call it belongs to."""
+    return own_calls(_table(spark, tables_dir, "recordings"), _table(spark, tables_dir, "calls"))
+
+
 def midnight_lost_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.midnight_lost_pairs(_table(spark, tables_dir, "calls"), _table(spark, tables_dir, "recordings"))
 
@@ -384,6 +426,11 @@ def phone_history_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.phone_history_counts(_table(spark, tables_dir, "calls"), _table(spark, tables_dir, "language_history"))
 
 
+def phone_format_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls, leads, crm = (_table(spark, tables_dir, n) for n in ("calls", "language_history", "crm"))
+    return profiles.phone_format_misses(calls, leads, crm)
+
+
 def top_fanout_phones(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return profiles.top_fanout_phones(_table(spark, tables_dir, "calls"), _table(spark, tables_dir, "language_history"), k)
 
@@ -557,3 +604,22 @@ def streaming_call_counts(
     q = streams.write_call_counts(streams.call_counts_stream(calls), table, os.path.join(out_root, "checkpoint"))
     q.awaitTermination()
     return streams.read_call_counts(spark, table)
+
+
+def call_log_sync(
+    spark: SparkSession,
+    tables_dir,
+    changes_path: str | None = None,
+    out_root: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bring the copy of the live call table up to date from its change log and return the current calls.
+
+    Calling again with the same ``out_root`` goes on where the last run stopped.
+    """
+    out_root = _out(spark, out_root, "call_log_sync")
+    table = os.path.join(out_root, "table")
+    changes = streams.read_stream(spark, changes_path or table_path(tables_dir, "call_changes"), "call_changes", max_files_per_trigger)
+    call_log.append_changes(changes, table, os.path.join(out_root, "checkpoint")).awaitTermination()
+    call_log.merge_changes(spark, table)
+    return call_log.read_current_calls(spark, table)

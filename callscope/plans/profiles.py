@@ -41,6 +41,31 @@ def phone_history_counts(calls: DataFrame, language_history: DataFrame) -> DataF
     )
 
 
+def phone_format_misses(calls: DataFrame, language_history: DataFrame, crm: DataFrame) -> DataFrame:
+    """Call phones that a list holds only in another spelling, such as with a country code.
+
+    Texts are the same number when their last ten ASCII digits agree. Output, for
+    the lead lists (``leads``) and the tickets (``crm``): list, phonenumber, calls
+    with that phone, and list_rows with the same number. Texts with fewer than ten
+    digits are no numbers and never appear. Every table is counted per text before
+    any join, so placeholder numbers cost one row.
+    """
+
+    def counted(df: DataFrame, phone: str, count: str) -> DataFrame:
+        digits = F.regexp_replace(phone, "[^0-9]", "")
+        numbers = df.groupBy(phone).agg(F.count(F.lit(1)).alias(count)).where(F.length(digits) >= 10)
+        return numbers.withColumn("number", F.right(digits, F.lit(10)))
+
+    phones = counted(calls, "phonenumber", "calls")
+    found = []
+    for name, table, phone in (("leads", language_history, "t1"), ("crm", crm, "phone1")):
+        listed = counted(table, phone, "rows")
+        missed = phones.join(listed, F.col("phonenumber") == F.col(phone), "left_anti")
+        rows = listed.groupBy("number").agg(F.sum("rows").alias("list_rows"))
+        found.append(missed.join(rows, "number").select(F.lit(name).alias("list"), "phonenumber", "calls", "list_rows"))
+    return found[0].unionByName(found[1])
+
+
 def top_fanout_phones(calls: DataFrame, language_history: DataFrame, k: int = 20) -> DataFrame:
     """The k phones with the largest history fan-out (ties by phone, code-point order)."""
     counts = phone_history_counts(calls, language_history)

@@ -45,11 +45,16 @@ DECLARED: dict[str, list[tuple[str, T.DataType]]] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(DECLARED)
 
+# Change logs: the number, kind, row and time of a change, then the row's columns after it.
+CHANGE_LOGS: dict[str, list[tuple[str, T.DataType]]] = {
+    "call_changes": [("changeid", L), ("op", S), ("rowid", L), ("changed_at", TS), *DECLARED["calls"]],
+}
+
 CALL_COLUMNS: list[str] = [name for name, _ in DECLARED["calls"]]
 
 
 def declared_schema(name: str) -> T.StructType:
-    return T.StructType([T.StructField(c, t, True) for c, t in DECLARED[name]])
+    return T.StructType([T.StructField(c, t, True) for c, t in (DECLARED | CHANGE_LOGS)[name]])
 
 
 class SchemaMismatch(ValueError):

@@ -12,7 +12,7 @@ import pytest
 
 from callscope.session import build_session, checkpoint_dir
 
-TABLES = ("calls", "recordings", "agents", "campaigns", "dispositions", "crm", "language_history", "merchant_history")
+TABLES = ("calls", "recordings", "agents", "campaigns", "dispositions", "crm", "language_history", "merchant_history", "call_changes")
 
 
 def data_root() -> str:
