@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from callscope.functions.times import as_date, report_day
 from callscope.operators.filters import INBOUND_OUTBOUND
@@ -27,7 +27,7 @@ from callscope.plans import audits, columns, lookups, manifests, profiles, selec
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
-from callscope.sinks.day_table import day_table_schema, publish_days, quarantine, read_days, read_published
+from callscope.sinks.day_table import day_table_schema, last_runs, publish_days, quarantine, read_days, read_published
 from callscope.sources.csv_manifests import read_csv_manifests
 from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, require_valid_inputs, schema_report, table_path
 from callscope.streaming import call_log
@@ -484,16 +484,25 @@ def manifest_run_diff(
     day=DEFAULT_DAY,
     earlier_run="2024-01-15 18:00:00",
     vendor: str = DEFAULT_VENDOR,
+    table: str | None = None,
 ) -> DataFrame:
-    """Rows that a full-day rerun of the daily manifest adds or loses against a run made at ``earlier_run``.
+    """Rows that the newest stored run of a day's daily manifest adds or loses against the run before.
 
-    A run at a given time sees only calls started and recordings logged
-    before it, which is what a same-day run of the report exports.
+    ``table`` is a day table as :func:`daily_manifest_backfill` keeps it, with two
+    runs of the day or more. Without one, two runs are stored first: one that sees
+    only what had started and been logged before ``earlier_run``, and a full one.
     """
-    tables = _tables(spark, tables_dir, DAILY_TABLES)
-    earlier = manifests.daily_manifest(tables, day, vendor, as_of=earlier_run)
-    later = manifests.daily_manifest(tables, day, vendor)
-    return volumes.manifest_run_diff(earlier, later, DAILY_COLUMNS)
+    day = as_date(day)
+    if table is None:
+        table = work_folder(spark, "manifest_run_diff")
+        tables = _tables(spark, tables_dir, DAILY_TABLES)
+        for as_of in (earlier_run, None):
+            rows = manifests.expand_weights(manifests.daily_weighted(tables, [day], vendor, as_of)).select("report_day", *DAILY_COLUMNS)
+            publish_days(rows, spark.createDataFrame([(day,)], "report_day date"), table)
+    runs = last_runs(spark, table, StructType([StructField(c, StringType()) for c in DAILY_COLUMNS]), day, 2)
+    if len(runs) < 2:
+        raise ValueError(f"{table} holds {len(runs)} run(s) of {day}; two are needed")
+    return volumes.manifest_run_diff(runs[1], runs[0], DAILY_COLUMNS)
 
 
 # --- streaming --------------------------------------------------------------------

@@ -43,6 +43,7 @@ def recording_call_pairs(
     recordings: DataFrame,
     days: Iterable | None = None,
     as_of=None,
+    counted: bool = False,
 ) -> DataFrame:
     """Every recording paired with every call of the same account on the same calendar day.
 
@@ -50,6 +51,9 @@ def recording_call_pairs(
     account codes and timestamps never pair. ``days`` limits the pairs to the
     given report days (pushed to both scans); ``as_of`` keeps only rows with
     timestamps before that instant, i.e. what a run at that time could see.
+
+    With ``counted`` no pairs are formed: each call comes once, with the number of
+    its recordings as ``weight`` and NULL in place of their columns.
     """
     c = calls.where(F.col("accountcode").isNotNull() & F.col("callstartdate").isNotNull())
     r = recordings.where(F.col("accountcode").isNotNull() & F.col("eventdate").isNotNull())
@@ -62,8 +66,11 @@ def recording_call_pairs(
         r = in_time_range(r, "eventdate", "0001-01-01 00:00:00", as_of)
     c = c.withColumn("report_day", F.to_date("callstartdate"))
     r = r.select("accountcode", "recfilename", "eventdate", F.to_date("eventdate").alias("report_day"))
+    if counted:
+        r = r.groupBy("accountcode", "report_day").agg(F.count(F.lit(1)).alias(WEIGHT))
+        r = r.select("*", F.lit(None).cast("string").alias("recfilename"), F.lit(None).cast("timestamp_ntz").alias("eventdate"))
     pairs = r.join(c, ["accountcode", "report_day"], "inner")
-    return pairs.select("report_day", *CALL_COLUMNS, "recfilename", "eventdate")
+    return pairs.select("report_day", *CALL_COLUMNS, "recfilename", "eventdate", *([WEIGHT] if counted else []))
 
 
 def own_calls(recordings: DataFrame, calls: DataFrame) -> DataFrame:
@@ -312,7 +319,8 @@ def attach_merchant_weight(
 
 
 def with_unit_weight(df: DataFrame) -> DataFrame:
-    return df.withColumn(WEIGHT, F.lit(1).cast("long"))
+    """Rows that carry no weight yet count once."""
+    return df if WEIGHT in df.columns else df.withColumn(WEIGHT, F.lit(1).cast("long"))
 
 
 def expand_weights(df: DataFrame, weight: str = WEIGHT, chunk: int = EXPAND_CHUNK) -> DataFrame:

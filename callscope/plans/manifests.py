@@ -14,7 +14,8 @@ Every manifest is first built *weighted*: one row per distinct printed row
 of a pair plus a ``weight`` saying how many identical copies the joins
 produce (lead-list matches only repeat rows). Counts, duplicate audits and
 per-agent volumes aggregate the weights directly; the manifests themselves
-expand them into rows at the very end.
+expand them into rows at the very end. With ``counted`` a call stands for all its
+recordings, for totals that don't ask for their names.
 
 All manifest columns are non-null strings; NULL prints as ''.
 """
@@ -95,13 +96,14 @@ def daily_weighted(
     vendor: str = DEFAULT_VENDOR,
     as_of=None,
     types=INBOUND_OUTBOUND,
+    counted: bool = False,
 ) -> DataFrame:
     """report_day, the daily manifest columns and ``weight``; all days when ``days`` is None."""
     tables.need("calls", "recordings", "agents", "campaigns")
     _need_one(tables, "language_history", "history_counts")
     days = _days(days)
     calls = of_types(tables.calls, types)
-    pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
+    pairs = recording_call_pairs(calls, tables.recordings, days, as_of, counted)
     rows = with_unit_weight(pairs)
     rows = attach_agent(rows, tables.agents)
     rows = attach_campaign(rows, tables.campaigns)
@@ -132,13 +134,14 @@ def merchant_weighted(
     days: Iterable | None = None,
     vendor: str = DEFAULT_VENDOR,
     as_of=None,
+    counted: bool = False,
 ) -> DataFrame:
     """report_day, the merchant manifest columns and ``weight``; all days when ``days`` is None."""
     tables.need("calls", "recordings", "agents")
     _need_one(tables, "merchant_history", "merchant_weights")
     days = _days(days)
     calls = not_of_type(tables.calls, "IN")
-    pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
+    pairs = recording_call_pairs(calls, tables.recordings, days, as_of, counted)
     rows = with_unit_weight(pairs)
     rows = attach_agent(rows, tables.agents)
     rows = attach_merchant_weight(
@@ -167,6 +170,7 @@ def disposition_weighted(
     days: Iterable | None = None,
     vendor: str = DEFAULT_VENDOR,
     as_of=None,
+    counted: bool = False,
 ) -> DataFrame:
     """report_day, the disposition manifest columns, the raw call start and ``weight``."""
     tables.need("calls", "recordings", "agents", "campaigns", "dispositions")
@@ -174,7 +178,7 @@ def disposition_weighted(
     _need_one(tables, "language_history", "history_counts")
     days = _days(days)
     calls = of_types(tables.calls, INBOUND_OUTBOUND)
-    pairs = recording_call_pairs(calls, tables.recordings, days, as_of)
+    pairs = recording_call_pairs(calls, tables.recordings, days, as_of, counted)
     keys = _match_keys(calls, days)
     rows = with_unit_weight(pairs)
     rows = attach_ticket(rows, tables.crm, keys=keys, tickets=tables.phone_tickets)

@@ -43,9 +43,9 @@ def manifest_row_counts(tables: CallTables, days: Iterable | None = None, vendor
     """Rows each manifest exports per report day: three rows per day, 0 when a day has none."""
     days = None if days is None else list(days)
     counts = [
-        _rows_per_day(daily_weighted(tables, days, vendor)).withColumn("report", F.lit("daily")),
-        _rows_per_day(merchant_weighted(tables, days, vendor)).withColumn("report", F.lit("merchant")),
-        _rows_per_day(disposition_weighted(tables, days, vendor)).withColumn("report", F.lit("disposition")),
+        _rows_per_day(daily_weighted(tables, days, vendor, counted=True)).withColumn("report", F.lit("daily")),
+        _rows_per_day(merchant_weighted(tables, days, vendor, counted=True)).withColumn("report", F.lit("merchant")),
+        _rows_per_day(disposition_weighted(tables, days, vendor, counted=True)).withColumn("report", F.lit("disposition")),
     ]
     counted = counts[0].unionByName(counts[1]).unionByName(counts[2])
     grid = call_days(tables.calls, days).select(
@@ -62,7 +62,7 @@ def manifest_duplicate_rows(tables: CallTables, day, vendor: str = DEFAULT_VENDO
 
 
 def _volume_by(tables: CallTables, column: str, days, vendor: str) -> DataFrame:
-    weighted = daily_weighted(tables, None if days is None else list(days), vendor)
+    weighted = daily_weighted(tables, None if days is None else list(days), vendor, counted=True)
     return weighted.groupBy("report_day", column).agg(F.sum(WEIGHT).cast("long").alias("rows"))
 
 
@@ -79,7 +79,7 @@ def campaign_day_counts(tables: CallTables, days: Iterable | None = None, vendor
 def merchant_id_coverage(tables: CallTables, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """Per call day: merchant manifest rows and those carrying a merchant id (0 and 0 for empty days)."""
     days = None if days is None else list(days)
-    weighted = merchant_weighted(tables, days, vendor)
+    weighted = merchant_weighted(tables, days, vendor, counted=True)
     per_day = weighted.groupBy("report_day").agg(
         F.sum(WEIGHT).alias("rows"),
         F.sum(F.when(F.col("merchantid") != F.lit(""), F.col(WEIGHT)).otherwise(F.lit(0))).alias("with_merchant"),
@@ -97,19 +97,11 @@ def manifest_run_diff(earlier: DataFrame, later: DataFrame, columns: Iterable[st
 
     Output: change ('added' or 'lost'), the manifest columns, and copies =
     how many more (or fewer) copies of that row the later run holds. Both runs
-    are reduced to (row, count) before the join, so repeated rows cost one
-    comparison each.
+    are counted together in one aggregation, so repeated rows combine before
+    they are shuffled.
     """
-    columns = list(columns or earlier.columns)
-    cols = [F.col(f"`{c}`") for c in columns]
-    a = earlier.groupBy(*cols).agg(F.count(F.lit(1)).alias("_before"))
-    b = later.groupBy(*cols).agg(F.count(F.lit(1)).alias("_after"))
-    joined = a.join(b, [a[f"`{c}`"].eqNullSafe(b[f"`{c}`"]) for c in columns], "full_outer")
-    picked = [F.coalesce(a[f"`{c}`"], b[f"`{c}`"]).alias(c) for c in columns]
-    delta = F.coalesce(F.col("_after"), F.lit(0)) - F.coalesce(F.col("_before"), F.lit(0))
-    diff = joined.select(*picked, delta.alias("_delta")).where(F.col("_delta") != 0)
-    return diff.select(
-        F.when(F.col("_delta") > 0, F.lit("added")).otherwise(F.lit("lost")).alias("change"),
-        *[F.col(f"`{c}`") for c in columns],
-        F.abs(F.col("_delta")).cast("long").alias("copies"),
-    )
+    cols = [F.col(f"`{c}`") for c in columns or earlier.columns]
+    both = later.select(*cols, F.lit(1).alias("_copies")).unionByName(earlier.select(*cols, F.lit(-1).alias("_copies")))
+    changed = both.groupBy(*cols).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
+    change = F.when(F.col("_copies") > 0, F.lit("added")).otherwise(F.lit("lost"))
+    return changed.select(change.alias("change"), *cols, F.abs("_copies").cast("long").alias("copies"))

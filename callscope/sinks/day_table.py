@@ -114,3 +114,14 @@ def read_published(spark: SparkSession, table: str, row_schema: StructType, part
     rows = spark.read.schema(full).option("basePath", f"{table}/{VERSIONS}").parquet(f"{table}/{VERSIONS}")
     rows = rows.where(F.col(RUN).isin(current_runs))
     return rows.join(newest, [partition, RUN], "left_semi").drop(RUN)
+
+
+def last_runs(spark: SparkSession, table: str, row_schema: StructType, day, count: int, partition: str = PARTITION) -> list[DataFrame]:
+    """One day's rows in each of its last ``count`` published runs, newest first; fewer if there are fewer."""
+    from pyspark.sql import functions as F
+
+    markers = spark.read.schema(f"{partition} date, {RUN} string").parquet(f"{table}/{MARKERS}")
+    runs = markers.where(F.col(partition) == F.lit(day)).select(RUN).distinct().orderBy(F.col(RUN).desc()).limit(count).collect()
+    full = StructType(list(row_schema.fields) + [StructField(partition, DateType(), True), StructField(RUN, StringType(), True)])
+    rows = spark.read.schema(full).option("basePath", f"{table}/{VERSIONS}").parquet(f"{table}/{VERSIONS}")
+    return [rows.where((F.col(partition) == F.lit(day)) & (F.col(RUN) == r[RUN])).drop(partition, RUN) for r in runs]
