@@ -6,11 +6,13 @@ keeps them in text order, so two texts agree in it when they have the same
 parts in the same order. Every text has several sketches under different
 hashes.
 
-Texts that share a sketch are compared with one of them, never with each other,
-and linked when an alignment within a diagonal band finds enough k-mers in
-common. Those that don't match it are compared with others drawn from the same
-sketch, and with those that share the next sketch too. Groups are the connected components of the links. Exact copies are one text
-throughout.
+Texts that share a sketch are first compared with one of them, and linked when
+an alignment within a diagonal band finds enough k-mers in common. Where that
+leaves the texts of a sketch in several groups, every pair across the groups is
+settled: the texts are dealt into blocks, and each pair of blocks is a unit of
+work of its own. Counting common k-mers for a whole block at once rules out most
+pairs; the others are aligned. Groups are the connected components of the links.
+Exact copies are one text throughout.
 
 Texts are told apart by a 64-bit hash: among ten billion distinct texts about
 three pairs share one.
@@ -33,7 +35,9 @@ KMER_WORDS = 5
 SKETCHES = 12
 SKETCH_KMERS = 3
 SIMILARITY = 0.8
-DRAWS = 3
+BLOCK_TEXTS = 256
+BLOCK_CHARS = 4 << 20
+COLUMNS = 1 << 14
 
 _seeds = np.random.default_rng(11)
 _FLIPS = _seeds.integers(0, 1 << 63, SKETCHES, dtype=np.uint64)
@@ -108,6 +112,52 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
     return length / (len(a) + len(b) - length)
 
 
+def common_kmers(kmers: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many k-mers each text of ``left`` has in common with each other text of ``right``, order aside."""
+    _, column, times = np.unique(kmers, return_inverse=True, return_counts=True)
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    shared = times[column] > 1
+    column, text_of = (np.cumsum(times > 1) - 1)[column[shared]], text_of[shared]
+    order = np.argsort(column, kind="stable")
+    column, text_of = column[order], text_of[order]
+    out = np.zeros((len(left), len(right)))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        first, last = np.searchsorted(column, (low, low + COLUMNS))
+        has = np.zeros((len(bounds) - 1, min(COLUMNS, int(column[-1]) + 1 - low)), np.float32)
+        has[text_of[first:last], column[first:last] - low] = 1
+        out += has[left] @ has[right].T
+    return out
+
+
+def block_links(block: pa.Table) -> pa.Table:
+    """Links (a, b) that join the groups of a pair of blocks: key, root, text, in_left, in_right.
+
+    Pairs that are in one group already, by ``root`` or by a link just found, need no
+    alignment.
+    """
+    keys, roots = block["key"].to_numpy(), block["root"].to_numpy()
+    kmers, bounds = labelled_kmers(block["text"].combine_chunks())
+    left, right = (np.flatnonzero(block[side].to_numpy()) for side in ("in_left", "in_right"))
+    common, sizes = common_kmers(kmers, bounds, left, right), np.diff(bounds)
+    possible = common / (sizes[left][:, None] + sizes[right] - common) >= SIMILARITY
+    parent = {root: root for root in roots.tolist()}
+
+    def top(root: int) -> int:
+        while parent[root] != root:
+            parent[root] = root = parent[parent[root]]
+        return root
+
+    links = []
+    for i, j in np.argwhere(possible & (roots[left][:, None] != roots[right])):
+        i, j = left[i], right[j]
+        a, b = top(int(roots[i])), top(int(roots[j]))
+        if a != b and aligned_share(kmers[bounds[i] : bounds[i + 1]], kmers[bounds[j] : bounds[j + 1]]) >= SIMILARITY:
+            parent[a] = b
+            links.append((keys[i], keys[j]))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _sketches(texts: pa.Array) -> pa.Array:
     rows = np.concatenate([np.empty((0, SKETCHES), np.int64), *(order_sketches(part) for part in slices(texts))])
@@ -153,13 +203,40 @@ def _stars(rows: DataFrame, by: list[str]) -> DataFrame:
     return rows.join(centers, by).where("key != center")
 
 
+def _block_pairs(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs of blocks in which texts of one sketch, but of several groups, meet.
+
+    Returns a row for each text of each pair: pair, key, root, in_left, in_right. A
+    group that fills a block has blocks of its own, which are not compared with each
+    other; the smaller groups of a sketch share theirs.
+    """
+    sketch = ["n", "value"]
+    rooted = rows.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    several = rooted.groupBy(sketch).agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("texts")).where("least < most and texts > 2")
+    rooted = checkpointed(rooted.join(several.select(sketch), sketch))
+    fill = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)
+    groups = rooted.groupBy(*sketch, "root").agg(fill.alias("fill")).withColumn("own", F.when(F.col("fill") > 1, F.col("root")))
+    blocks = groups.groupBy(*sketch, "own").agg(F.ceil(F.sum("fill")).alias("blocks"))
+    dealt = groups.select(*sketch, "root", "own").where("own is not null")
+    placed = rooted.join(dealt, [*sketch, "root"], "left").alias("t").join(
+        blocks.alias("b"), [F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")) for c in (*sketch, "own")]
+    ).select("t.n", "t.value", "key", "root", F.struct("t.own", F.pmod(F.xxhash64("key"), "blocks").alias("part")).alias("block"))
+
+    every = blocks.select(*sketch, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"), "own").select(*sketch, F.struct("own", "part").alias("block"))
+    met = every.withColumnRenamed("block", "left").join(every.withColumnRenamed("block", "right"), sketch)
+    met = met.where("left <= right and (left.own is null or right.own is null or left.own != right.own)")
+    sides = F.when(F.col("left") == F.col("right"), F.array("left")).otherwise(F.array("left", "right"))
+    turns = met.select(*sketch, F.xxhash64(*sketch, "left", "right").alias("pair"), "left", "right", F.explode(sides).alias("block"))
+    turns = turns.select(*sketch, "pair", "block", (F.col("block") == F.col("left")).alias("in_left"), (F.col("block") == F.col("right")).alias("in_right"))
+    return placed.join(turns, [*sketch, "block"]).select("pair", "key", "root", "in_left", "in_right")
+
+
 def near_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between the hashes of texts that are near duplicates."""
+    """Links (a, b) between the hashes of texts, which connect all near duplicates."""
     text = F.coalesce("text", F.lit(""))
-    sketched = docs.select(F.xxhash64(text).alias("key"), _sketches(text).alias("sketches"))
-    after = F.element_at("sketches", (F.col("n") + 1) % SKETCHES + 1)
-    rows = checkpointed(sketched.select("key", "sketches", F.posexplode("sketches").alias("n", "value")).select("key", "n", "value", after.alias("after")).distinct())
-    first = checkpointed(_stars(rows, ["n", "value"]))
+    sketched = docs.select(F.xxhash64(text).alias("key"), F.length(text).alias("chars"), _sketches(text).alias("sketches"))
+    rows = checkpointed(sketched.select("key", "chars", F.posexplode("sketches").alias("n", "value")).distinct())
+    first = checkpointed(_stars(rows, ["n", "value"]).select("key", "center").distinct())
 
     wanted = first.select("key").unionAll(first.select(F.col("center").alias("key"))).distinct()
     chosen = docs.select("doc_id", F.xxhash64(text).alias("key")).groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(wanted, "key")
@@ -167,19 +244,13 @@ def near_links(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text")).select(same, "text").join(chosen.select(same), "row")
     texts = checkpointed(texts.select("row.key", "text").dropDuplicates(["key"]))
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        members = pairs.select("key", "center").distinct().join(texts, "key")
-        centers = texts.select(F.col("key").alias("center"), F.col("text").alias("center_text"))
-        return checkpointed(members.join(centers, "center").select("key", "center", _alike("center_text", "text").alias("alike")))
-
-    found = compared(first)
-    # Texts unlike the first one of their sketch may be like others there.
-    apart = first.join(found.where("not alike"), ["key", "center"]).select("key", "n", "value", "after")
-    finer = _stars(apart, ["n", "value", "after"]).select("key", "center")
-    drawn = first.groupBy("n", "value").agg(*(F.min_by("key", F.xxhash64("key", "n", F.lit(k))).alias(f"draw{k}") for k in range(DRAWS)))
-    others = apart.join(drawn, ["n", "value"]).select("key", F.explode(F.array(*(f"draw{k}" for k in range(DRAWS)))).alias("center")).where("key != center")
-    again = compared(finer.unionAll(others).distinct().join(found, ["key", "center"], "left_anti"))
-    return found.unionAll(again).where("alike").select(F.col("center").alias("a"), F.col("key").alias("b"))
+    centers = texts.select(F.col("key").alias("center"), F.col("text").alias("center_text"))
+    compared = first.join(texts, "key").join(centers, "center").select("key", "center", _alike("center_text", "text").alias("alike"))
+    roots = connected_groups(compared.where("alike").select(F.col("center").alias("a"), F.col("key").alias("b")))
+    # Texts unlike the first one of their sketch may be like any other there.
+    blocks = _block_pairs(rows, roots).join(texts, "key").groupBy("pair")
+    joined = checkpointed(blocks.applyInArrow(block_links, "a long, b long"))
+    return joined.unionAll(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:

@@ -88,6 +88,29 @@ def test_near_copies(docs):
     assert near_dedup.drop_near_copies(docs).count() == len(by_group)
 
 
+@pytest.mark.parametrize("block_texts", [near_dedup.BLOCK_TEXTS, 16])
+def test_edited_copies_of_one_page_are_one_group(spark, monkeypatch, block_texts):
+    # A made-up page; its copies are like it (0.87), but hardly ever like each other (0.76).
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block_texts)
+    page, rng = prose(7, 300), random.Random(8)
+    texts = [list(page) for _ in range(201)]
+    for k, copy in enumerate(texts[1:]):
+        for part, at in enumerate(rng.sample(range(5, 70), 4)):
+            copy[75 * part + at] = f"edit{k}"
+    pages = [*texts, prose(9, 300)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(pages)], "doc_id long, text string")
+    assert Counter(r.group_id for r in near_dedup.near_groups(docs).collect()) == {0: 201, 201: 1}
+
+
+def test_common_kmers_are_counted_for_all_pairs(monkeypatch):
+    monkeypatch.setattr(near_dedup, "COLUMNS", 7)
+    rng = np.random.default_rng(1)
+    texts = [rng.choice(60, size, replace=False).astype(np.uint64) for size in (1, 20, 30, 40, 50)]
+    bounds = np.cumsum([0, *map(len, texts)])
+    found = near_dedup.common_kmers(np.concatenate(texts), bounds, np.array([0, 1, 4]), np.array([2, 3]))
+    assert found.tolist() == [[len(np.intersect1d(texts[i], texts[j])) for j in (2, 3)] for i in (0, 1, 4)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = {r.node: r.root for r in near_dedup.connected_groups(chain).collect()}
