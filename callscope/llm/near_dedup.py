@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from callscope.llm.checkpoints import checkpointed
+from callscope.llm.exact_dedup import drop_copies
 from callscope.llm.textblocks import mixed, slices, utf8, windows, words
 
 KMER_WORDS = 5
@@ -253,6 +254,16 @@ def near_links(docs: DataFrame) -> DataFrame:
     return joined.unionAll(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
 
 
+def _decided(docs: DataFrame) -> DataFrame:
+    """Every document with its group and whether its text is the one kept: doc_id, node (the text's hash), group_id, kept."""
+    roots = connected_groups(near_links(docs))
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
+    rooted = rows.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
+    groups = rooted.groupBy("root").agg(F.min(row).alias("first"))
+    return rooted.join(groups, "root").select("doc_id", "node", F.col("first.doc_id").alias("group_id"), (row == F.col("first")).alias("kept"))
+
+
 def near_groups(docs: DataFrame) -> DataFrame:
     """Every document with its group of near duplicates: doc_id, group_id, kept.
 
@@ -260,19 +271,22 @@ def near_groups(docs: DataFrame) -> DataFrame:
     Texts are near duplicates when at least 0.8 of their runs of five words are
     in common and in order; groups also join texts linked through others. Null
     texts count as empty, and all empty texts are one group. Rows without doc_id
-    are kept only where the whole group has none.
+    are kept only where the whole group has none. Of different texts with the
+    same doc_id, or none, one is kept; rows alike in both can't be told apart
+    and get the same answer.
     """
-    roots = connected_groups(near_links(docs))
-    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
-    rooted = rows.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("doc_id").alias("group_id"))
-    return rooted.join(groups, "root").select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
+    return _decided(docs).select("doc_id", "group_id", "kept")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns.
 
-    Rows that share doc_id stay or go together; remove exact copies first.
+    Documents are told apart by doc_id and text, so those without doc_id, or
+    with a repeated one, stay or go by their own text. Of rows alike in both,
+    one stays, as among exact copies.
     """
-    gone = near_groups(docs).where("not kept").select(F.struct("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.struct(docs["doc_id"]) == gone["gone"], "left_anti")
+    alike = _decided(docs).groupBy("doc_id", "node").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+    marked = checkpointed(alike.where("not kept or copies > 1").select(F.struct("doc_id", "node").alias("marked"), "kept"))
+    row = F.struct(docs["doc_id"], F.xxhash64(F.coalesce(docs["text"], F.lit(""))).alias("node"))
+    single = docs.join(marked, row == F.col("marked"), "left_anti")
+    return single.unionAll(drop_copies(docs.join(marked.where("kept"), row == F.col("marked"), "left_semi")))

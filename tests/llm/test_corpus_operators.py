@@ -102,6 +102,18 @@ def test_edited_copies_of_one_page_are_one_group(spark, monkeypatch, block_texts
     assert Counter(r.group_id for r in near_dedup.near_groups(docs).collect()) == {0: 201, 201: 1}
 
 
+def test_near_copies_go_by_their_own_text(spark):
+    # Made-up texts, without ids or with one id for several.
+    page, other, third, fourth = (prose(k, 100) for k in (20, 21, 22, 23))
+    edited, edited_third = [*page[:-1], "changed"], [*third[:-1], "changed"]
+    given = [(1, page), (None, edited), (None, other), (None, third), (None, edited_third), (None, other), (2, fourth), (2, [*page[:-1], "again"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in given], "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in near_dedup.drop_near_copies(docs).collect())
+    thirds = [(None, " ".join(t)) for t in (third, edited_third)]
+    assert sum(kept[t] for t in thirds) == 1
+    assert kept - Counter(thirds) == Counter([(1, " ".join(page)), (None, " ".join(other)), (2, " ".join(fourth))])
+
+
 def test_common_kmers_are_counted_for_all_pairs(monkeypatch):
     monkeypatch.setattr(near_dedup, "COLUMNS", 7)
     rng = np.random.default_rng(1)
