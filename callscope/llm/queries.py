@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, packing, quality, toxicity
+from callscope.llm import exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, packing, quality, simhash, toxicity
 
 HELD_OUT_FOLD = 2
 
@@ -33,6 +33,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return near_dedup.near_groups(documents(spark, tables))
 
 
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group it leads to."""
+    return simhash.fingerprint_groups(documents(spark, tables))
+
+
 def quality_flags(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's counts, distances from its language and verdict."""
     return quality.quality_verdicts(documents(spark, tables))
