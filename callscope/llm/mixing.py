@@ -13,25 +13,36 @@ every block index is a join key of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.llm.checkpoints import checkpointed
 
 BLANKS = r"[\x20\x09-\x0D]+"
 GROUP_DOCUMENTS = 20_000
-DRAWS_PER_ROW = 10_000
-STEP = 2_654_435_761  # a prime beyond any number of blocks of one source
+NUMBERS_PER_ROW = 10_000
+STEP = (1 << 61) - 31  # a prime beyond any number of blocks of one source
+
+
+def _counted_out(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row once for every ``number`` from 0 up to its ``count``, a bounded part of them at a time."""
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / NUMBERS_PER_ROW))).alias("part")
+    low = F.col("part") * NUMBERS_PER_ROW
+    numbers = F.explode(F.sequence(low, F.least(low + NUMBERS_PER_ROW, count) - 1)).alias(number)
+    return rows.select("*", part).repartition(*rows.columns, "part").select(*rows.columns, numbers)
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    """Distinct rows by id, text and source, without their text; ``key`` names the source, null included."""
+    """The documents without their text; ``key`` names the source, null included, and ``copy`` numbers rows alike in id, text and source."""
     # With a blank on either side, there is an empty piece before the first word and after the last.
     pieces = F.split(F.concat(F.lit(" "), "text", F.lit(" ")), BLANKS)
-    return docs.select(
+    rows = docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"), "source", F.coalesce(F.concat(F.lit("s"), "source"), F.lit("n")).alias("key"),
         F.coalesce(F.size(pieces) - 2, F.lit(0)).cast("long").alias("size"),
-    ).distinct()
+    )
+    counted = checkpointed(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    again = _counted_out(counted.where("copies > 1"), "copies", "copy")
+    return counted.where("copies = 1").withColumn("copy", F.lit(0).cast("long")).unionByName(again).drop("copies")
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...], most_repeats: int) -> DataFrame:
@@ -59,19 +70,25 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], most_repeats: i
 def _laid_out(sized: DataFrame, block_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """The part of each block that each document fills, and the number of blocks of each source."""
     groups = 1 + sized.count() // GROUP_DOCUMENTS
-    grouped = sized.where("size > 0").withColumn("group", F.pmod(F.xxhash64("doc_id", "text_key", F.lit(seed)), F.lit(groups)))
+    grouped = sized.where("size > 0").withColumn("group", F.pmod(F.xxhash64("doc_id", "text_key", "copy", F.lit(seed)), F.lit(groups)))
     totals = grouped.groupBy("key", "group").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
     before = Window.partitionBy("key").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("key", "group", F.coalesce(F.sum("blocks").over(before), F.lit(0)).alias("base"))
-    order = Window.partitionBy("key", "group").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "text_key")
+    order = Window.partitionBy("key", "group").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "text_key", "copy")
     placed = grouped.withColumn("end", F.sum("size").over(order)).withColumn("start", F.col("end") - F.col("size")).join(bases, ["key", "group"])
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)
     spans = placed.select("*", F.explode(F.sequence(first, last)).alias("at"))
     low, high = F.greatest("start", F.col("at") * block_words), F.least("end", (F.col("at") + 1) * block_words)
-    parts = spans.select("key", (F.col("base") + F.col("at")).alias("block"), "doc_id", "text_key", "size", (low - F.col("start")).alias("first_word"), (high - low).alias("words"))
+    parts = spans.select("key", (F.col("base") + F.col("at")).alias("block"), "doc_id", "text_key", "copy", "size", (low - F.col("start")).alias("first_word"), (high - low).alias("words"))
     return parts, totals.groupBy("key").agg(F.sum("blocks").alias("blocks"))
 
 
+def drawn_block(draw: Column, blocks: Column, shift: Column) -> Column:
+    """The block that a source's ``draw`` takes: each of its ``blocks`` once before any comes again."""
+    place = (draw % blocks).cast("decimal(18,0)") * F.lit(STEP).cast("decimal(19,0)") + shift.cast("decimal(18,0)")
+    return (place % blocks.cast("decimal(18,0)")).cast("long")
+
+
 def draw_blocks(sources: DataFrame, most_repeats: int, shard_blocks: int, seed: int) -> DataFrame:
     """The blocks in the mix: key, block, round (how often it was taken before), shard.
 
@@ -80,38 +97,35 @@ def draw_blocks(sources: DataFrame, most_repeats: int, shard_blocks: int, seed:
     wanted = F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long")
     drawn = sources.where("blocks > 0").withColumn("draws", F.least(wanted, most_repeats * F.col("blocks"))).where("draws > 0")
     shards = F.ceil(F.sum("draws").over(Window.partitionBy()) / shard_blocks)
-    chunks = drawn.select("key", "blocks", "draws", shards.alias("shards"), F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("draws") - 1) / DRAWS_PER_ROW))).alias("chunk"))
-    low = F.col("chunk") * DRAWS_PER_ROW
-    draws = chunks.repartition("key", "chunk").select("key", "blocks", "shards", F.explode(F.sequence(low, F.least(low + DRAWS_PER_ROW, "draws") - 1)).alias("draw"))
+    draws = _counted_out(drawn.select("key", "blocks", "draws", shards.alias("shards")), "draws", "draw")
     turn = F.floor(F.col("draw") / F.col("blocks"))
     shift = F.pmod(F.xxhash64(F.lit(seed), "key", turn), F.col("blocks"))
-    return draws.select(
-        "key", F.pmod(F.col("draw") % F.col("blocks") * STEP + shift, F.col("blocks")).alias("block"), turn.alias("round"),
-        F.pmod(F.xxhash64(F.lit(seed), "key", "draw"), F.col("shards")).alias("shard"),
-    )
+    return draws.select("key", drawn_block(F.col("draw"), F.col("blocks"), shift).alias("block"), turn.alias("round"), F.pmod(F.xxhash64(F.lit(seed), "key", "draw"), F.col("shards")).alias("shard"))
 
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3, block_words: int = 64, shard_blocks: int = 4096, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """The mix of all documents, and every document with what its source has to give.
 
     The mix has a row for each part of a document in a drawn block: key, doc_id,
-    text_key, size, block, round, shard, first_word (counted from 0) and words.
-    The other table has doc_id, text_key, key, size, source_size and target. Rows
-    alike in id, source and text count once. Texts without words are never drawn.
-    The same documents and seed always give the same mix.
+    text_key, copy, size, block, round, shard, first_word (counted from 0) and words.
+    The other table has doc_id, text_key, copy, key, size, source_size and target.
+    Rows alike in id, source and text are documents of their own, numbered by ``copy``.
+    Texts without words are never drawn. The same documents and seed always give the
+    same mix.
     """
     sized = checkpointed(_sized(docs))
     targets = source_targets(sized, weights, most_repeats)
     parts, blocks = _laid_out(sized, block_words, seed)
     draws = draw_blocks(targets.join(blocks, "key"), most_repeats, shard_blocks, seed)
-    return parts.join(draws, ["key", "block"]), sized.drop("source").join(targets, "key")
+    # Spark takes the draws for as few as they are before they are counted out, and would broadcast them.
+    return parts.join(draws.hint("merge"), ["key", "block"]), sized.drop("source").join(targets, "key")
 
 
 def taken_words(docs: DataFrame, **options: object) -> DataFrame:
     """Per document how many of its words the mix takes, repeats counted: doc_id, size, source_size, target, taken."""
     mix, every = mixture(docs, **options)
-    taken = mix.groupBy("key", "doc_id", "text_key").agg(F.sum("words").alias("taken"))
-    same = [F.col("e." + c).eqNullSafe(F.col("t." + c)) for c in ("key", "doc_id", "text_key")]
+    taken = mix.groupBy("key", "doc_id", "text_key", "copy").agg(F.sum("words").alias("taken"))
+    same = [F.col("e." + c).eqNullSafe(F.col("t." + c)) for c in ("key", "doc_id", "text_key", "copy")]
     joined = every.alias("e").join(taken.alias("t"), same, "left")
     return joined.select("e.doc_id", "e.size", "e.source_size", "e.target", F.coalesce("t.taken", F.lit(0)).alias("taken"))
 
@@ -123,8 +137,8 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     there is a row for each run of words taken. ``n_chars`` follows the text.
     """
     mix, _ = mixture(docs, **options)
-    turn = Window.partitionBy("doc_id", "text_key", "key", "round").orderBy("first_word")
-    runs = mix.withColumn("run", F.col("block") - F.row_number().over(turn)).groupBy("doc_id", "text_key", "key", "round", "run")
+    turn = Window.partitionBy("doc_id", "text_key", "copy", "key", "round").orderBy("first_word")
+    runs = mix.withColumn("run", F.col("block") - F.row_number().over(turn)).groupBy("doc_id", "text_key", "copy", "key", "round", "run")
     cuts = runs.agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"), F.first("size").alias("size"))
     cut = cuts.select(F.struct("doc_id", "text_key", "key").alias("of"), "first_word", "words", "size")
     key = F.coalesce(F.concat(F.lit("s"), "source"), F.lit("n"))

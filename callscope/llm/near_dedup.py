@@ -21,6 +21,7 @@ three pairs share one.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ SKETCHES = 12
 SKETCH_KMERS = 3
 SIMILARITY = 0.8
 BLOCK_TEXTS = 256
-BLOCK_CHARS = 4 << 20
-COLUMNS = 1 << 14
+BLOCK_CHARS = 2 << 20
+COLUMNS = 1 << 12
 
 _seeds = np.random.default_rng(11)
 _FLIPS = _seeds.integers(0, 1 << 63, SKETCHES, dtype=np.uint64)
@@ -131,12 +132,12 @@ def common_kmers(kmers: np.ndarray, bounds: np.ndarray, left: np.ndarray, right:
 
 
 def block_links(block: pa.Table) -> pa.Table:
-    """Links (a, b) that join the groups of a pair of blocks: key, root, text, in_left, in_right.
+    """Links (a, b) between the roots of groups that meet in a pair of blocks: root, text, in_left, in_right.
 
     Pairs that are in one group already, by ``root`` or by a link just found, need no
     alignment.
     """
-    keys, roots = block["key"].to_numpy(), block["root"].to_numpy()
+    roots = block["root"].to_numpy()
     kmers, bounds = labelled_kmers(block["text"].combine_chunks())
     left, right = (np.flatnonzero(block[side].to_numpy()) for side in ("in_left", "in_right"))
     common, sizes = common_kmers(kmers, bounds, left, right), np.diff(bounds)
@@ -154,7 +155,7 @@ def block_links(block: pa.Table) -> pa.Table:
         a, b = top(int(roots[i])), top(int(roots[j]))
         if a != b and aligned_share(kmers[bounds[i] : bounds[i + 1]], kmers[bounds[j] : bounds[j + 1]]) >= SIMILARITY:
             parent[a] = b
-            links.append((keys[i], keys[j]))
+            links.append((roots[i], roots[j]))
     a, b = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
@@ -175,14 +176,32 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (node, root) from each node to the smallest one that the task's links lead to, a batch of links at a time."""
+    for batch in batches:
+        parent: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            above = parent.setdefault(node, node)
+            while above != parent[above]:
+                parent[node] = above = parent[above]
+            return above
+
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted((top(a), top(b)))
+            parent[high] = low
+        nodes = [node for node in parent if parent[node] != node]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([top(n) for n in nodes], pa.int64())], ["node", "root"])
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """The smallest member of each node's component, from links (a, b) of longs: node, root.
 
-    Stars around ever smaller nodes are contracted in turn; the number of turns
-    grows with the logarithm of the longest chain. Nodes that are their
-    component's root are left out.
+    Tasks first contract the links they hold. Then stars around ever smaller nodes
+    are contracted in turn; the number of turns grows with the logarithm of the
+    longest chain. Nodes that are their component's root are left out.
     """
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct())
+    edges = checkpointed(links.select("a", "b").mapInArrow(_contracted, "node long, root long").distinct())
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
@@ -192,7 +211,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         both = edges.unionAll(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
         outer = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        outer = outer.unionAll(least.where("least < node")).distinct()
+        outer = outer.unionAll(least.where("least < node"))
         least = outer.groupBy("node").agg(F.min("root").alias("least"))
         inner = outer.join(least, "node").where("root > least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         edges = checkpointed(inner.unionAll(least).distinct())
@@ -232,8 +251,8 @@ def _block_pairs(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(turns, [*sketch, "block"]).select("pair", "key", "root", "in_left", "in_right")
 
 
-def near_links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between the hashes of texts, which connect all near duplicates."""
+def near_roots(docs: DataFrame) -> DataFrame:
+    """The smallest of each text's near duplicates, both by their hash: node, root."""
     text = F.coalesce("text", F.lit(""))
     sketched = docs.select(F.xxhash64(text).alias("key"), F.length(text).alias("chars"), _sketches(text).alias("sketches"))
     rows = checkpointed(sketched.select("key", "chars", F.posexplode("sketches").alias("n", "value")).distinct())
@@ -250,13 +269,15 @@ def near_links(docs: DataFrame) -> DataFrame:
     roots = connected_groups(compared.where("alike").select(F.col("center").alias("a"), F.col("key").alias("b")))
     # Texts unlike the first one of their sketch may be like any other there.
     blocks = _block_pairs(rows, roots).join(texts, "key").groupBy("pair")
-    joined = checkpointed(blocks.applyInArrow(block_links, "a long, b long"))
-    return joined.unionAll(roots.select(F.col("root").alias("a"), F.col("node").alias("b")))
+    joined = connected_groups(blocks.applyInArrow(block_links, "a long, b long"))
+    later = joined.select(F.col("node").alias("root"), F.col("root").alias("last"))
+    moved = roots.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+    return moved.unionAll(joined)
 
 
 def _decided(docs: DataFrame) -> DataFrame:
     """Every document with its group and whether its text is the one kept: doc_id, node (the text's hash), group_id, kept."""
-    roots = connected_groups(near_links(docs))
+    roots = near_roots(docs)
     rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"))
     rooted = rows.join(roots, "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
@@ -287,6 +308,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     alike = _decided(docs).groupBy("doc_id", "node").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
     marked = checkpointed(alike.where("not kept or copies > 1").select(F.struct("doc_id", "node").alias("marked"), "kept"))
+    again = marked.where("kept")
     row = F.struct(docs["doc_id"], F.xxhash64(F.coalesce(docs["text"], F.lit(""))).alias("node"))
-    single = docs.join(marked, row == F.col("marked"), "left_anti")
-    return single.unionAll(drop_copies(docs.join(marked.where("kept"), row == F.col("marked"), "left_semi")))
+    single = docs.join(marked, row == marked["marked"], "left_anti")
+    return single.unionAll(drop_copies(docs.join(again, row == again["marked"], "left_semi")))

@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays.
 
 Text columns reach Python as Arrow arrays. The helpers here look at their
-UTF-8 bytes directly, a few megabytes at a time, so memory stays bounded
+UTF-8 bytes directly, about a megabyte at a time, so memory stays bounded
 whatever the batch size and no Python object is made per word.
 
 A word is a run of characters other than space and the ASCII controls tab to
@@ -18,8 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
-WINDOW = 1 << 20
+SLICE_BYTES = 1 << 20
+WINDOW = 1 << 16
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True

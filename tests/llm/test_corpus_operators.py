@@ -114,6 +114,15 @@ def test_near_copies_go_by_their_own_text(spark):
     assert kept - Counter(thirds) == Counter([(1, " ".join(page)), (None, " ".join(other)), (2, " ".join(fourth))])
 
 
+def test_near_copies_among_columns_of_any_name(spark):
+    page = " ".join(prose(30, 60))
+    docs = spark.createDataFrame([(1, page, "a"), (2, page + " more", "b"), (3, "other", "c")], "doc_id long, text string, marked string")
+    for names in (("marked", "kept"), ("node", "root"), ("copies", "text_key")):
+        given = docs.withColumnsRenamed({"marked": names[0]}).withColumn(names[1], F.lit(1))
+        found = near_dedup.drop_near_copies(given)
+        assert found.columns == given.columns and {r.doc_id for r in found.collect()} == {1, 3}
+
+
 def test_common_kmers_are_counted_for_all_pairs(monkeypatch):
     monkeypatch.setattr(near_dedup, "COLUMNS", 7)
     rng = np.random.default_rng(1)
@@ -192,6 +201,25 @@ def test_mixture_meets_its_targets(docs):
     assert all(" ".join(WORD.findall(r.text)) in given[r.doc_id] for r in mixed)
 
 
+def test_each_repeated_row_is_mixed(spark):
+    rows = [(k % 3, "one two three four five six", "ab"[k % 3 == 2]) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.taken_words(docs, block_words=4).collect()
+    assert len(found) == 30 and {r.source_size for r in found if r.doc_id < 2} == {120}
+    assert abs(sum(r.taken for r in found) - 180) <= 8 and all(r.taken <= 18 for r in found)
+
+
+def test_draws_run_through_all_blocks(spark):
+    def drawn(first, blocks, count):
+        rows = spark.range(first, first + count).select(mixing.drawn_block(F.col("id"), F.lit(blocks), F.lit(blocks // 2)).alias("b"))
+        return [r.b for r in rows.collect()]
+
+    assert sorted(drawn(0, 1000, 1000)) == sorted(drawn(1000, 1000, 1000)) == list(range(1000))
+    blocks = 10_000_000_000
+    far = drawn(blocks - 1000, blocks, 2000)
+    assert len(set(far)) == 2000 and 0 <= min(far) and max(far) < blocks
+
+
 def test_repeated_runs_of_lines(docs):
     seen, gone = set(), set()
     for doc_id, text, *_ in sorted((r for r in rows() if r[1] is not None), key=lambda r: (r[0] is not None, r[0])):
