@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -18,7 +19,9 @@ from conftest import tables_dir
 def _copy(spark, scratch, change=None):
     """The smallest tables, calls and recordings as folders of part files."""
     folder = scratch + "/tables"
-    shutil.copytree(tables_dir("sf0.001"), folder, ignore=shutil.ignore_patterns("calls.parquet", "recordings.parquet"))
+    os.mkdir(folder)  # the data folder may be read-only, and a copy of it would be too
+    for table in set(os.listdir(tables_dir("sf0.001"))) - {"calls.parquet", "recordings.parquet"}:
+        shutil.copyfile(f"{tables_dir('sf0.001')}/{table}", f"{folder}/{table}")
     for name in ("calls", "recordings"):
         df = spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet")
         (change(df) if change and name == "calls" else df).repartition(3).write.parquet(f"{folder}/{name}.parquet")
@@ -53,8 +56,6 @@ def test_a_broken_table_leaves_no_export(spark, scratch):
     folder = _copy(spark, scratch, lambda calls: calls.drop("dnis"))
     with pytest.raises(SchemaMismatch):
         jobs.export_manifests(spark, folder, dt.datetime(2024, 1, 16, 4), out_root=scratch + "/out")
-    import os
-
     assert not os.path.exists(scratch + "/out")
 
 
