@@ -12,6 +12,7 @@ isn't a letter read as a blank.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.checkpoints import checkpointed
 from callscope.llm.textblocks import mixed, slices, utf8
 
 UNKNOWN = "und"
@@ -102,33 +104,37 @@ class LanguageFilter:
         return [self.langs[k] if ok else UNKNOWN for k, ok in zip(best, lettered)], np.where(lettered, share.clip(0, 1), 0.0)
 
 
-def fit_language_filter(labelled: DataFrame, sample_rows: int = 20_000, text_share: float = 0.02) -> LanguageFilter:
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of its language each n-gram occurs; the number of texts itself has gram -1."""
+    for batch in batches:
+        for lang in pc.unique(batch["lang"]):
+            for piece in slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                found, bounds = grams(piece)
+                text_of = np.repeat(np.arange(len(piece), dtype=np.uint64), np.diff(bounds))
+                once = np.unique(text_of << np.uint64(32) | found)
+                kinds, texts = np.unique((once & np.uint64(0xFFFFFFFF)).astype(np.int64), return_counts=True)
+                kinds, texts = np.r_[-1, kinds], np.r_[len(piece), texts]
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(kinds), pa.string()), pa.array(kinds), pa.array(texts)], ["lang", "gram", "texts"])
+
+
+def fit_language_filter(labelled: DataFrame, sample_rows: int = 5_000, text_share: float = 0.02) -> LanguageFilter:
     """Learn the filter from rows (doc_id, text, lang).
 
-    It takes about ``sample_rows`` rows at most, chosen by a hash of doc_id, and
-    keeps the n-grams that occur in ``text_share`` of a language's texts. Rows
-    without text or language are left out.
+    It takes about ``sample_rows`` rows of each language at most, chosen by a hash of
+    doc_id, so a rare language is learned from all it has. The n-grams that occur in
+    ``text_share`` of a language's texts are kept. Rows without text or language are
+    left out.
     """
     known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    rows = known.count()
-    part = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(rows, 1)))
-
-    def frequent(table: pa.Table) -> pa.Table:
-        kept = []
-        texts = table["text"].combine_chunks()
-        seen, times = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for piece in slices(texts):
-            found, bounds = grams(piece)
-            text_of = np.repeat(np.arange(len(piece), dtype=np.uint64), np.diff(bounds))
-            once = np.unique(text_of << np.uint64(32) | found)
-            new, count = np.unique((once & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_counts=True)
-            keys, at = np.unique(np.r_[seen, new], return_inverse=True)
-            seen, times = keys, np.bincount(at, np.r_[times, count]).astype(np.int64)
-        kept = seen[times >= max(1, text_share * len(texts))]
-        return pa.table({"lang": [table["lang"][0].as_py()], "grams": pa.array([kept.tobytes()], pa.binary())})
-
-    found = part.groupBy("lang").applyInArrow(frequent, "lang string, grams binary").collect()
-    return LanguageFilter.of({r.lang: np.frombuffer(bytes(r.grams), np.uint32) for r in found})
+    large = known.groupBy("lang").count().where(F.col("count") > sample_rows).collect()
+    shares = F.create_map(*(F.lit(x) for r in large for x in (r.lang, sample_rows / r["count"]))) if large else F.lit(None).cast("map<string,double>")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.coalesce(F.try_element_at(shares, F.col("lang")), F.lit(1.0))
+    counts = known.where(drawn).select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, texts long")
+    summed = checkpointed(counts.groupBy("lang", "gram").agg(F.sum("texts").alias("texts")))
+    totals = summed.where("gram = -1").select("lang", F.col("texts").alias("all_texts"))
+    kept = summed.join(totals, "lang").where((F.col("gram") >= 0) & (F.col("texts") >= F.greatest(F.lit(1), text_share * F.col("all_texts"))))
+    found = totals.select("lang").join(kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")), "lang", "left").collect()
+    return LanguageFilter.of({r.lang: np.array(r.grams or [], np.uint32) for r in found})
 
 
 def language_of(text: Column | str, languages: LanguageFilter) -> Column:

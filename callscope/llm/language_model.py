@@ -1,10 +1,17 @@
 """Scoring texts with an n-gram model as a weighted automaton.
 
 The model's states are words: being in one means having just read it. A state
-has an arc for every word seen after it at least twice in training, weighted
-with the log-probability of that word there. For any other word, a failure arc
-leads to the root, which has an arc for every word there is. Reading a text from
-left to right and adding up the weights gives its log-probability.
+has an arc for every word seen after it in training, weighted with the
+log-probability of that word there. For any other word, a failure arc leads to the
+root, which has an arc for every word there is. Reading a text from left to right
+and adding up the weights gives its log-probability.
+
+What a state gives to its failure arc follows from the counts: a state read c times
+passes on m / (c + m) of its probability, so frequent words rely on what they have
+seen, and rare ones fall back on what is common anywhere. The strength m is the one at
+which all states together pass on as much as the pairs seen once make up of all
+pairs, which estimates how often a pair is new (Good and Turing). The probabilities
+of all next words add up to one in every state.
 
 The whole automaton would outgrow any task, so documents are dealt into blocks
 of bounded size, and each block gets the part of the automaton that its texts
@@ -27,6 +34,7 @@ from pyspark.sql import functions as F
 from callscope.llm.textblocks import mixed, slices, utf8, words
 
 BLOCK_BYTES = 4_000_000
+READ_SIZES = 48  # powers of two up to any word's count
 END = np.uint64(0x1234567)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -60,13 +68,28 @@ def _looked_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.n
     return np.where(keys[at] == wanted, counts[at], 0).astype(float)
 
 
+def backoff_strength(reads: np.ndarray, new_pairs: float) -> float:
+    """The m at which the states' failure arcs take the share ``new_pairs`` of all words read.
+
+    ``reads``: how many words were read in states of each size, where size k has
+    between 2**k and 2**(k+1) words.
+    """
+    sizes = 1.5 * 2.0 ** np.arange(len(reads))
+    low, high = -20.0, 60.0  # powers of two
+    for _ in range(60):
+        middle = (low + high) / 2
+        share = (reads * 2.0**middle / (sizes + 2.0**middle)).sum() / max(reads.sum(), 1)
+        low, high = (middle, high) if share < new_pairs else (low, middle)
+    return float(2.0**low)
+
+
 @dataclass
 class Automaton:
     """The arcs that some texts can reach, with counts over all training texts.
 
-    ``pair_share`` is the weight of what follows a word against what is common
-    anywhere. At the root half a count is taken from each known word, for as many
-    unknown words as there are known ones.
+    ``strength`` is what a state's own counts are weighed against. At the root half a
+    count is taken from each known word, for as many unknown words as there are known
+    ones.
     """
 
     words: np.ndarray
@@ -74,7 +97,7 @@ class Automaton:
     pairs: np.ndarray
     pair_counts: np.ndarray
     all_tokens: int
-    pair_share: float = 0.05
+    strength: float
 
     def read(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count of each token, and the weight of the arcs taken for it."""
@@ -82,9 +105,10 @@ class Automaton:
         count = _looked_up(self.words, self.word_counts, token)
         root = np.maximum(count - 0.5, 0.5) / max(self.all_tokens, 1)
         left = _looked_up(self.words, self.word_counts, state)
-        arc = self.pair_share * _looked_up(self.pairs, self.pair_counts, pair) / left.clip(1)
-        failure = np.where(left > 0, 1 - self.pair_share, 1.0)
-        return count, np.log10(arc + failure * root)
+        seen = _looked_up(self.pairs, self.pair_counts, pair)
+        failure = self.strength / (left + self.strength)
+        arc = seen / (left + self.strength) + failure * root
+        return count, np.where(seen > 0, np.log10(arc), np.log10(failure) + np.log10(root))
 
 
 def _ngrams(table: pa.Table) -> list[np.ndarray]:
@@ -120,7 +144,7 @@ def _count_block(table: pa.Table, ranges: int) -> pa.Table:
 
 
 def _total_range(table: pa.Table) -> pa.Table:
-    """Totals for each block's n-grams in one range, in the order they came; pairs seen once count as unseen."""
+    """Totals for each block's n-grams in one range, in the order they came, and facts on all of them."""
     out = {"range": table["range"], "block": table["block"]}
     for name in ("word", "pair"):
         keys = [np.frombuffer(x.as_buffer(), np.uint8) for x in table[name + "s"]]
@@ -130,13 +154,16 @@ def _total_range(table: pa.Table) -> pa.Table:
         found, at = np.unique(np.concatenate(keys).view(np.uint64), return_inverse=True)
         totals = np.bincount(at, counts, len(found)).astype(np.uint32)
         if name == "word":
-            facts = int(totals.sum(dtype=np.int64)), int((totals > 0).sum())
+            known = totals[totals > 0].astype(float)
+            reads = np.bincount(np.log2(known).astype(int), known, READ_SIZES).astype(np.int64)
+            facts = [int(known.sum()), len(known)]
         else:
-            totals[totals == 1] = 0
+            facts.append(int((totals == 1).sum()))
         ends = np.cumsum([len(k) // 8 for k in keys])
         out[name + "_totals"] = pa.array([x.tobytes() for x in np.split(totals[at], ends[:-1])], pa.binary())
     rest = [0] * (len(table) - 1)
-    return pa.table({**out, "tokens": pa.array([facts[0], *rest], pa.int64()), "types": pa.array([facts[1], *rest], pa.int64())})
+    out |= {name: pa.array([fact, *rest], pa.int64()) for name, fact in zip(("tokens", "types", "new_pairs"), facts)}
+    return pa.table({**out, "reads": pa.array([reads.tolist(), *([0] * READ_SIZES for _ in rest)], pa.list_(pa.int64()))})
 
 
 def _score_block(docs: pa.Table, counts: pa.Table) -> pa.Table:
@@ -146,7 +173,9 @@ def _score_block(docs: pa.Table, counts: pa.Table) -> pa.Table:
     word_totals, pair_totals = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in counts[c]]) for c in ("word_totals", "pair_totals"))
     words_, _, pairs_, _ = _ngrams(docs)
     total, types = counts["all_tokens"][0].as_py(), counts["all_types"][0].as_py()
-    automaton = Automaton(words_, word_totals, pairs_, pair_totals, total)
+    # As many pairs are read as there are tokens.
+    strength = backoff_strength(np.array(counts["all_reads"][0].as_py(), float), counts["all_new_pairs"][0].as_py() / max(total, 1))
+    automaton = Automaton(words_, word_totals, pairs_, pair_totals, total, strength)
     rows: list[list[np.ndarray]] = [[], [], [], []]
     for part in slices(docs["text"].combine_chunks()):
         token, bounds = tokens(part)
@@ -179,7 +208,9 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     )
     ngrams = "range long, block long, words binary, word_counts binary, pairs binary, pair_counts binary"
     counted = dealt.groupBy("block").applyInArrow(lambda t: _count_block(t, ranges), ngrams)
-    totals = counted.groupBy("range").applyInArrow(_total_range, "range long, block long, word_totals binary, pair_totals binary, tokens long, types long")
-    everything = totals.agg(F.sum("tokens").alias("all_tokens"), F.sum("types").alias("all_types"))
-    known = totals.drop("tokens", "types").withColumns({c: everything.select(c).scalar() for c in ("all_tokens", "all_types")})
+    totals = counted.groupBy("range").applyInArrow(_total_range, "range long, block long, word_totals binary, pair_totals binary, tokens long, types long, new_pairs long, reads array<long>")
+    sums = {f"all_{c}": F.sum(c) for c in ("tokens", "types", "new_pairs")}
+    sums["all_reads"] = F.array(*(F.sum(F.get("reads", F.lit(k))) for k in range(READ_SIZES)))
+    everything = totals.agg(*(column.alias(c) for c, column in sums.items()))
+    known = totals.drop("tokens", "types", "new_pairs", "reads").withColumns({c: everything.select(c).scalar() for c in sums})
     return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

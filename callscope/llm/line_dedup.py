@@ -3,8 +3,8 @@
 The corpus is a sequence of line ids per document. Suffixes are ranked by their
 first line, then by their first two lines, four lines and so on, each time from
 two ranks of the round before. A rank is where the suffix's interval starts in
-the suffix array; suffixes in one interval have that many lines in common. A
-suffix leaves the rounds when nothing else shares its interval.
+the suffix array of repeated runs; suffixes in one interval have that many lines in
+common. A suffix leaves the rounds when nothing else shares its interval.
 
 A run counts as repeated from ``least_words`` words on. The shortest such run
 from each line has at most that many lines, so the number of rounds is fixed,
@@ -59,9 +59,15 @@ def _doubled(ranks: DataFrame, length: int) -> DataFrame:
     """Ranks by twice as many lines; ``ranks`` holds those by ``length`` lines."""
     later = Window.partitionBy("doc").orderBy("at").rangeBetween(length, length)
     pairs = ranks.withColumn("next", F.max("rank").over(later)).where("next is not null")
-    sizes = pairs.groupBy("rank", "next").agg(F.count("*").alias("size"))
-    order = Window.partitionBy("rank").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("start", F.col("rank") + F.coalesce(F.sum("size").over(order), F.lit(0))).where("size > 1")
+    sizes = pairs.groupBy("rank", "next").agg(F.count("*").alias("size")).where("size > 1")
+    # A line may be followed by any number of others: they are numbered in parts, and the parts among themselves.
+    parts = sizes.withColumn("part", F.col("next") % RANGES)
+    within = Window.partitionBy("rank", "part").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("rank").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("rank", "part").agg(F.sum("size").alias("total"))
+    bases = totals.select("rank", "part", (F.col("rank") + F.coalesce(F.sum("total").over(before), F.lit(0))).alias("base"))
+    inner = parts.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    starts = inner.join(bases, ["rank", "part"]).select("rank", "next", (F.col("base") + F.col("inner")).alias("start"))
     return pairs.join(starts, ["rank", "next"]).select("doc", "at", "run", F.col("start").alias("rank"))
 
 
@@ -92,10 +98,10 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """
     gone = repeated_lines(docs, least_words).groupBy("doc").agg(F.collect_set("at").alias("gone"))
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("doc")
-    joined = docs.select(doc, "text").join(gone, "doc", "left").select("doc.doc_id", "text", "gone")
-    lines = _lines("text")
-    rest = F.array_join(F.filter(lines, lambda _, k: ~F.array_contains("gone", k)), "\n")
+    joined = docs.select(doc, _lines("text").alias("lines")).join(gone, "doc", "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("gone", F.array().cast("array<int>")))
+    rest = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform(left, lambda k: F.get("lines", k)))
     return joined.select(
-        "doc_id", F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"), F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest).alias("text"),
+        "doc.doc_id", F.when(F.col("lines").isNotNull(), F.size("lines")).otherwise(0).alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"), F.array_join(rest, "\n").alias("text"),
     )

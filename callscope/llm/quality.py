@@ -17,15 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.textblocks import BLANK, mixed, per_text, slices, utf8, windows, words
 
 SYMBOLS = b"#*$%&|<>"
+# HELD_WORDS: distinct words that a task holds at most before it sends their counts.
 # Character classes: small and capital letters, digits, blanks, sentence
 # punctuation, other ASCII characters, characters beyond ASCII.
 CLASSES = 7
+HELD_WORDS = 1 << 20
 _CLASS = np.full(256, 5, np.uint8)
 _CLASS[ord("a") : ord("z") + 1] = 0
 _CLASS[ord("A") : ord("Z") + 1] = 1
@@ -54,38 +57,51 @@ class References:
     common_shares: np.ndarray
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
+def _count_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of character classes (kind 0), all words (1) and each word (2) of each language.
+
+    Words are added up until there are ``HELD_WORDS`` of them, so that few rows leave a task.
+    """
+    held: dict[tuple[str, int], list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, kind), parts in held.items():
+            keys, counts = _merged(parts)
+            columns = [pa.array([lang]).take(pa.array(np.zeros(len(keys), np.int64))), pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "kind", "key", "n"])
+        held.clear()
+
+    for batch in batches:
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            for part in slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                data, bounds = utf8(part)
+                held[lang, 0].append((np.arange(CLASSES), np.bincount(_CLASS[data], minlength=CLASSES)[:CLASSES]))
+                hashes, counts = np.unique(words(data, bounds).hashes.view(np.int64), return_counts=True)
+                held[lang, 1].append((np.zeros(1, np.int64), counts.sum(keepdims=True)))
+                own = held[lang, 2]
+                own.append((hashes, counts))
+                while len(own) > 1 and len(own[-2][0]) < 2 * len(own[-1][0]):
+                    own[-2:] = [_merged(own[-2:])]
+        if sum(len(keys) for parts in held.values() for keys, _ in parts) > HELD_WORDS:
+            yield from rows()
+    yield from rows()
+
+
 def language_references(docs: DataFrame, word_share: float = 0.002) -> References:
     """Character-class and common-word histograms of each language in ``docs``.
 
     A common word makes up at least ``word_share`` of a language's words, so
-    there are at most ``1 / word_share`` of them in a language. Rare words of a
-    slice of text (below a quarter of that share) are left out of the counts
-    early; they can't decide what is common.
+    there are at most ``1 / word_share`` of them in a language.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, int, int], int] = defaultdict(int)
-        for batch in batches:
-            langs = np.asarray(batch["lang"].to_pylist(), object)
-            for lang in set(langs):
-                for part in slices(batch["text"].filter(pa.array(langs == lang))):
-                    data, bounds = utf8(part)
-                    for k, n in enumerate(np.bincount(_CLASS[data], minlength=CLASSES)[:CLASSES]):
-                        sums[lang, 0, k] += int(n)
-                    hashes, counts = np.unique(words(data, bounds).hashes, return_counts=True)
-                    sums[lang, 1, 0] += int(counts.sum())
-                    often = counts >= counts.sum() * word_share / 4
-                    for key, n in zip(hashes[often].view(np.int64), counts[often]):
-                        sums[lang, 2, int(key)] += int(n)
-        keys = list(sums)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int32()), pa.array([k[2] for k in keys], pa.int64()), pa.array(list(sums.values()), pa.int64())],
-            ["lang", "kind", "key", "n"],
-        )
-
-    counted = docs.select("lang", "text").where("lang is not null and text is not null").mapInArrow(count, "lang string, kind int, key long, n long")
+    counted = docs.select("lang", "text").where("lang is not null and text is not null").mapInArrow(_count_language, "lang string, kind int, key long, n long")
     summed = counted.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    totals = summed.where("kind = 1 and n > 0").select("lang", F.col("n").alias("total"))
+    # The condition needs the sum, so Spark applies it to the one set of sums instead of counting twice.
+    totals = summed.where("if(kind = 1, n, 0) > 0").select("lang", F.col("n").alias("total"))
     kept = summed.join(totals, "lang").where((F.col("kind") == 0) | (F.col("kind") == 2) & (F.col("n") >= word_share * F.col("total")))
     rows = kept.orderBy("lang", "kind", "key").collect()
     langs = sorted({r.lang for r in rows})

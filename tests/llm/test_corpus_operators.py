@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,18 +240,39 @@ def test_repeated_runs_of_lines(docs):
             assert found[doc_id].text == text and found[doc_id].n_removed == 0
 
 
-def test_language_model_counts_and_gain(docs):
+def test_language_model_scores(docs):
     learn = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
     found = {r.doc_id: r for r in language_model.score_texts(docs, learn).collect()}
     texts = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""] for i, t, *_ in rows()}
-    counts = Counter(w for i, t in texts.items() if i is not None and zlib.crc32(str(i).encode()) % 10 for w in t)
+    taught = [t for i, t in texts.items() if i is not None and zlib.crc32(str(i).encode()) % 10]
+    counts = Counter(w for t in taught for w in t)
+    pairs = Counter(p for t in taught for p in zip(["", *t], t))
     total, types = sum(counts.values()), len(counts)
+    reads = np.zeros(language_model.READ_SIZES)
+    for n in counts.values():
+        reads[n.bit_length() - 1] += n
+    m = language_model.backoff_strength(reads, sum(n == 1 for n in pairs.values()) / total)
+
+    def chance(state, word):
+        root = max(counts[word] - 0.5, 0.5) / total
+        return (pairs[state, word] + m * root) / (counts[state] + m)
+
+    for state in ("", texts[12][0], texts[30][5], "never seen"):
+        unknown = types * chance(state, "not a word")
+        assert sum(chance(state, w) for w in counts) + unknown == pytest.approx(1)
     for doc_id, words in texts.items():
         r = found[doc_id]
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (types + 1))) for w in words)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in counts for w in words), total)
-        assert r.base_score == pytest.approx(base) and r.score <= 0
-    assert found[12].score > found[12].base_score  # a text with copies
+        assert r.base_score == pytest.approx(base)
+        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["", *words], words)))
+
+
+def test_failure_arcs_take_the_share_of_new_pairs():
+    reads = np.array([100, 0, 50, 0, 0, 200.0])
+    for share in (0.1, 0.5, 0.9):
+        m = language_model.backoff_strength(reads, share)
+        assert sum(n * m / (1.5 * 2**k + m) for k, n in enumerate(reads)) / 350 == pytest.approx(share)
 
 
 def test_quality_counts(docs):
@@ -266,6 +288,32 @@ def test_quality_counts(docs):
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_common_words_are_counted_exactly(spark, monkeypatch):
+    # "rare" is just common enough over all texts, though hardly in any one of them.
+    monkeypatch.setattr(quality, "HELD_WORDS", 10)
+    texts = [" ".join(["rare"] * (k % 5 == 0) + prose(k, 99 + (k % 5 > 0))) for k in range(50)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(7)
+    found = quality.language_references(docs, 0.002)
+    counts = Counter(w for t in texts for w in t.split())
+    common = sorted((n / 5000 for n in counts.values() if n >= 10), reverse=True)
+    assert counts["rare"] == 10 and sorted(found.common_shares[0][:-1], reverse=True) == pytest.approx(common)
+
+
+def test_rare_languages_are_learned(spark):
+    texts = [(k, " ".join(prose(k, 30, "abcdefg" if k % 100 else "mnopqrst")), "aa" if k % 100 else "bb") for k in range(600)]
+    languages = language_id.fit_language_filter(spark.createDataFrame(texts, "doc_id long, text string, lang string"), sample_rows=20)
+    assert languages.langs == ["aa", "bb"]
+    assert languages.decide(pa.array([" ".join(prose(700, 30, "mnopqrst")), " ".join(prose(701, 30))]))[0] == ["bb", "aa"]
+
+
+def test_lines_that_any_other_may_follow(spark):
+    # One made-up line stands in every text; each text is there twice.
+    texts = ["\n".join(["menu " * 30, f"line {k} " + " ".join(prose(k, 40)), "menu " * 30]) for k in range(40)] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert all(found[k].text == texts[k] for k in range(40)) and all(found[k].text == "" and found[k].n_removed == 3 for k in range(40, 80))
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     # Invented words; the toxic texts hold one of three made-up insults.
     given, labels = [], []
