@@ -1,14 +1,16 @@
 """Toxicity scores from a weighted grammar of clauses.
 
-Words are read once from left to right by small state machines working
-together: insults and threats carry weight, and whether the clause addresses
-someone, negates the insult or reports what somebody else said decides what
-that weight counts for. A word alone is never scored, only what its clause
-makes of it.
-
-Which words insult is learned from labelled documents, as weights of whole
-words and of word beginnings; the longest known beginning of a word counts.
-How much each kind of clause matters is learned from other labelled documents.
+Words are read as symbols: insult, target, negation, report, threat or plain word; a
+punctuation mark ends the clause. Small transducers rewrite them. One turns an insult
+shortly after a negation into a negated one, one turns insults after "she said" into
+reported ones, one marks the end of a clause that addresses somebody, and one the end
+of such a clause with a threat. They are composed into a single machine, which reads a
+text once from left to right.
+
+What scores is the matched clause: an aimed, loose (to nobody in particular), negated or
+reported insult, or an aimed threat. How much each kind matters is learned from labelled
+documents, as are the insults themselves, as weights of whole words and of word
+beginnings; the longest known beginning of a word counts.
 """
 
 from __future__ import annotations
@@ -34,11 +36,68 @@ THREATS = frozenset("kill hurt beat stab shoot destroy tuer frapper töten schla
 
 CLAUSE_END = ".,;:!?"
 NEGATION_REACH = 3
+SYMBOLS = ("word", "insult", "target", "negation", "report", "threat", "end")
 SHORTEST, LONGEST = 4, 8
 FEATURES = 8
 _PARTS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """Arcs from (state, symbol) to (state, new symbol), starting in state 0.
+
+    Where there is no arc, the state stays and the symbol passes as it is.
+    """
+
+    arcs: dict[tuple, tuple]
+
+    def step(self, state: object, symbol: str) -> tuple:
+        return self.arcs.get((state, symbol), (state, symbol))
+
+    def then(self, other: Transducer) -> Transducer:
+        """Both in a row: ``other`` reads what this one writes."""
+        start, arcs = (0, 0), {}
+        names, left = {start: 0}, [start]
+        while left:
+            own, others = state = left.pop()
+            for symbol in SYMBOLS:
+                own_next, written = self.step(own, symbol)
+                others_next, out = other.step(others, written)
+                reached = own_next, others_next
+                if reached not in names:
+                    names[reached] = len(names)
+                    left.append(reached)
+                arcs[names[state], symbol] = names[reached], out
+        return Transducer(arcs)
+
+
+def _switch(on: str, rewritten: dict[str, str]) -> Transducer:
+    """Rewrites symbols from the symbol ``on`` up to the end of the clause."""
+    arcs = {(0, on): (1, on)} | {(1, a): (1, b) for a, b in rewritten.items()}
+    return Transducer(arcs | {(1, end): (0, rewritten.get(end, end)) for end in ("end", "aimed end")})
+
+
+def clause_grammar() -> Transducer:
+    """The composed machine; it writes insult, negated, reported, end, aimed end and threat end."""
+    fading = {(k, symbol): (k - 1, symbol) for k in range(1, NEGATION_REACH + 1) for symbol in SYMBOLS}
+    fading |= {(k, "insult"): (k - 1, "negated") for k in range(1, NEGATION_REACH + 1)}
+    fading |= {(k, "negation"): (NEGATION_REACH, "negation") for k in range(NEGATION_REACH + 1)}
+    negation = Transducer(fading | {(k, "end"): (0, "end") for k in range(NEGATION_REACH + 1)})
+    report = _switch("report", {"insult": "reported", "negated": "reported"})
+    target = _switch("target", {"end": "aimed end"})
+    threat = _switch("threat", {"aimed end": "threat end"})
+    return negation.then(report).then(target).then(threat)
+
+
+GRAMMAR = clause_grammar()
+_STATES = 1 + max(state for state, _ in GRAMMAR.arcs)
+_STEPS = [{symbol: GRAMMAR.step(state, symbol) for symbol in SYMBOLS} for state in range(_STATES)]
+# The state after so many plain words; more than the reach of a negation change nothing.
+_AFTER_WORDS = [list(range(_STATES))]
+for _ in range(NEGATION_REACH):
+    _AFTER_WORDS.append([_STEPS[state]["word"][0] for state in _AFTER_WORDS[-1]])
+
+
 def beginnings(word: str) -> list[str]:
     """The whole word (marked by a full stop) and its beginnings, longest first."""
     return [word + ".", *(word[:k] for k in range(min(LONGEST, len(word)), SHORTEST - 1, -1))]
@@ -51,17 +110,25 @@ class Grammar:
     weights: dict[str, float]
     factors: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES + 1))
 
+    def symbols(self, chunk: str) -> list[tuple[str, float]]:
+        """The symbols of a chunk of text between blanks, with the weights of insults."""
+        found = []
+        for part in _PARTS.findall(chunk):
+            weight = next((self.weights[b] for b in beginnings(part) if b in self.weights), 0.0)
+            kinds = (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS))
+            symbol = "insult" if weight else next((kind for kind, words in kinds if part in words), "word")
+            if symbol != "word":
+                found.append((symbol, weight))
+        return (found or [("word", 0.0)]) + [("end", 0.0)] * (chunk[-1] in CLAUSE_END)
+
     def reader(self) -> dict:
-        """What each chunk of text between blanks means, worked out when it is first met."""
-        weights = self.weights
+        """The symbols of each chunk, worked out when it is first met; None for a plain word."""
+        symbols = self.symbols
 
         class Readings(dict):
-            def __missing__(self, chunk: str) -> tuple | None:
-                parts = _PARTS.findall(chunk)
-                weight = max((next((weights[b] for b in beginnings(p) if b in weights), 0.0) for p in parts), default=0.0)
-                kinds = [bool(kind.intersection(parts)) for kind in (TARGETS, NEGATIONS, REPORTS, THREATS)]
-                ends = chunk[-1] in CLAUSE_END
-                reading = (weight, *kinds, ends) if weight or ends or any(kinds) else None
+            def __missing__(self, chunk: str) -> list | None:
+                found = symbols(chunk)
+                reading = None if found == [("word", 0.0)] else found
                 if len(self) < 400_000:
                     self[chunk] = reading
                 return reading
@@ -70,34 +137,27 @@ class Grammar:
 
     @staticmethod
     def features(text: str, reader: dict) -> list[float]:
-        """Sums over the clauses of a text: plain, negated, reported and targeted insults, and threats."""
-        plain = negated = reported = aimed = threats = most = 0.0
+        """Sums over the clauses of a text: loose, aimed, negated and reported insults, aimed threats, and all insults."""
+        sums = dict.fromkeys(("loose", "aimed", "negated", "reported", "threats"), 0.0)
         chunks = text.lower().split()
-        # The state within a clause.
-        insults, said, target, threat, negation_at = 0.0, False, False, False, -NEGATION_REACH - 1
-        for at, reading in enumerate(map(reader.__getitem__, chunks)):
+        state, read, insults, most = 0, 0, 0.0, 0.0
+        for at, reading in enumerate([*map(reader.__getitem__, chunks), [("end", 0.0)]]):
             if reading is None:
                 continue
-            weight, is_target, is_negation, is_report, is_threat, ends = reading
-            said, target, threat = said or is_report, target or is_target, threat or is_threat
-            if is_negation:
-                negation_at = at
-            if weight:
-                if said:
-                    reported += weight
-                elif at - negation_at <= NEGATION_REACH:
-                    negated += weight
-                else:
-                    plain += weight
-                insults += weight
+            state, read = _AFTER_WORDS[min(at - read, NEGATION_REACH)][state], at + 1
+            for symbol, weight in reading:
+                state, written = _STEPS[state][symbol]
+                if written == "insult":
+                    insults += weight
+                elif weight:
+                    sums[written] += weight
+                elif written.endswith("end"):
+                    sums["loose" if written == "end" else "aimed"] += insults
+                    sums["threats"] += written == "threat end"
+                    insults = 0.0
                 most = max(most, weight)
-            if ends or at == len(chunks) - 1:
-                if target:
-                    aimed += insults
-                    threats += threat
-                insults, said, target, threat, negation_at = 0.0, False, False, False, -NEGATION_REACH - 1
-        sums = np.log1p([plain, negated, reported, aimed, threats, plain + negated + reported]).tolist()
-        return [*sums, most, float(np.log1p(len(chunks)))]
+        every = sum(sums.values()) - sums["threats"]
+        return [*np.log1p([*sums.values(), every]).tolist(), most, float(np.log1p(len(chunks)))]
 
     def scores(self, texts: pa.Array, reader: dict) -> np.ndarray:
         rows = np.array([self.features(t or "", reader) for t in texts.to_pylist()]).reshape(-1, FEATURES)

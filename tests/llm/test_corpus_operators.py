@@ -331,10 +331,37 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.3) == (r.doc_id % 5 == 0) for r in scored]) > 0.95
 
 
-def test_a_negated_insult_is_read_as_one():
+def test_clauses_are_scored_as_the_grammar_says():
+    # "zugwump" is a made-up insult.
     grammar = toxicity.Grammar({"zugwump.": 2.0})
-    plain, negated, reported, aimed = (toxicity.Grammar.features(t, grammar.reader())[:4] for t in ("what a zugwump.", "he is not a zugwump.", "she said zugwump.", "you zugwump!"))
-    assert plain[0] > 0 and negated[0] == 0 < negated[1] and reported[0] == 0 < reported[2] and aimed[3] > 0
+    texts = {
+        "loose": "what a zugwump.", "aimed": "you zugwump!", "negated": "you are not a zugwump", "reported": "she said you never were a zugwump.",
+        "threats": "he will kill you", "loose too": "never in all my life, zugwump", "nothing": "kill the lights, you know",
+    }
+    kinds = ["loose", "aimed", "negated", "reported", "threats"]
+    for kind, text in texts.items():
+        found = toxicity.Grammar.features(text, grammar.reader())[:5]
+        assert [k for k, x in zip(kinds, found) if x] == [k for k in kinds if k == kind.removesuffix(" too")], text
+
+
+def test_composed_grammar_matches_clause_by_clause():
+    # Made-up clauses of the words that matter and a few that don't.
+    grammar, rng = toxicity.Grammar({"zugwump.": 2.0, "vixn": 1.5}), random.Random(2)
+    weights = {"zugwump": 2.0, "vixnard": 1.5}
+    for _ in range(2000):
+        words = rng.choices(["zugwump", "vixnard", "you", "not", "said", "kill", "a", "tree", "of"], k=rng.randrange(25))
+        text = " ".join(w + rng.choice(["", "", "", ",", "!"]) for w in words)
+        want = Counter()
+        for clause in re.split("[,!]", text):
+            clause = clause.split()
+            aimed = "you" in clause
+            want["threats"] += aimed and "kill" in clause
+            for at, word in enumerate(clause):
+                if word in weights:
+                    kind = "reported" if "said" in clause[:at] else "negated" if "not" in clause[max(at - 3, 0) : at] else "aimed" if aimed else "loose"
+                    want[kind] += weights[word]
+        found = np.expm1(toxicity.Grammar.features(text, grammar.reader())[:5])
+        assert found == pytest.approx([want[k] for k in ("loose", "aimed", "negated", "reported", "threats")]), text
 
 
 def test_odd_texts_have_a_language_and_a_score(spark, docs):
