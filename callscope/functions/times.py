@@ -67,3 +67,8 @@ def ts_literal(value: dt.datetime | dt.date | str) -> Column:
 
 def date_literal(value: dt.date | str) -> Column:
     return F.lit(as_date(value).isoformat()).cast("date")
+
+
+def hour_number(at: Column | str) -> Column:
+    """Hours since 1970 of a zone-less timestamp, read as it is printed whatever the session's time zone."""
+    return F.unix_date(F.to_date(at)) * 24 + F.hour(at)

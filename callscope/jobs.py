@@ -23,14 +23,15 @@ from callscope.functions.times import as_date, report_day
 from callscope.operators.filters import INBOUND_OUTBOUND
 from callscope.operators.joins import own_calls
 from callscope.operators.joins import recording_call_pairs as pair_recordings
-from callscope.plans import audits, columns, lookups, manifests, profiles, selections, volumes
+from callscope.plans import audits, columns, history, lookups, manifests, profiles, selections, traffic, volumes
+from callscope.plans import recordings as recording_plans
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
 from callscope.sinks.day_table import day_table_schema, last_runs, publish_days, quarantine, read_days, read_published
 from callscope.sources.csv_manifests import read_csv_manifests
 from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, require_valid_inputs, schema_report, table_path
-from callscope.streaming import call_log
+from callscope.streaming import alerts, call_log
 from callscope.streaming import manifests as streams
 
 log = logging.getLogger(__name__)
@@ -382,6 +383,24 @@ def recording_own_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     return own_calls(_table(spark, tables_dir, "recordings"), _table(spark, tables_dir, "calls"))
 
 
+def recording_catalogue(spark: SparkSession, tables_dir, out_table: str | None = None) -> DataFrame:
+    """Write one table of all recordings, each once with its own call and every detail of the manifests, and return it."""
+    df = recording_plans.recording_catalogue(_tables(spark, tables_dir, TABLE_NAMES))
+    out_table = out_table or os.path.join(work_folder(spark, "recording_catalogue"), "recordings")
+    df.write.parquet(out_table)
+    return spark.read.schema(df.schema).parquet(out_table)
+
+
+def recording_reconciliation(spark: SparkSession, tables_dir) -> DataFrame:
+    """Every recording with its number of rows in each manifest, and why it has none."""
+    return recording_plans.recording_reconciliation(_tables(spark, tables_dir, TABLE_NAMES))
+
+
+def mistyped_account_recordings(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """Recordings without a call, with the unrecorded calls whose account is one typing slip away."""
+    return recording_plans.mistyped_account_recordings(_table(spark, tables_dir, "calls"), _table(spark, tables_dir, "recordings"), days)
+
+
 def midnight_lost_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.midnight_lost_pairs(_table(spark, tables_dir, "calls"), _table(spark, tables_dir, "recordings"))
 
@@ -455,6 +474,16 @@ def approx_top_phones(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     return profiles.approx_top_phones(_table(spark, tables_dir, "calls"), k)
 
 
+def peak_concurrent_calls(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """The most calls running at once per day and campaign, and when."""
+    return traffic.peak_concurrent_calls(_table(spark, tables_dir, "calls"), days)
+
+
+def contact_sessions(spark: SparkSession, tables_dir: str, gap: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Each customer's calls grouped into contacts separated by ``gap`` or more."""
+    return traffic.contact_sessions(_table(spark, tables_dir, "calls"), gap)
+
+
 # --- volumes ----------------------------------------------------------------------
 
 
@@ -505,6 +534,13 @@ def manifest_run_diff(
     return volumes.manifest_run_diff(runs[1], runs[0], DAILY_COLUMNS)
 
 
+def manifest_as_known_at(spark: SparkSession, tables_dir, vendor: str = DEFAULT_VENDOR) -> DataFrame:
+    """Every daily manifest row there ever was, with the period in which a run would have listed it."""
+    tables = _tables(spark, tables_dir, ("agents", "campaigns", "language_history"))
+    changes = [_table(spark, tables_dir, name) for name in ("call_changes", "recording_changes")]
+    return history.manifest_as_known_at(tables, *changes, vendor)
+
+
 # --- streaming --------------------------------------------------------------------
 
 
@@ -632,3 +668,25 @@ def call_log_sync(
     call_log.append_changes(changes, table, os.path.join(out_root, "checkpoint")).awaitTermination()
     call_log.merge_changes(spark, table)
     return call_log.read_current_calls(spark, table)
+
+
+def unrecorded_call_alerts(
+    spark: SparkSession,
+    tables_dir,
+    wait: dt.timedelta = dt.timedelta(hours=1),
+    calls_path: str | None = None,
+    recordings_path: str | None = None,
+    out_root: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Catch up the alerts for calls without a recording ``wait`` after their end, and return the open ones.
+
+    Calling again with the same ``out_root`` goes on where the last run stopped.
+    """
+    out_root = _out(spark, out_root, "unrecorded_call_alerts")
+    calls, recs = _streams(
+        spark, calls_path or table_path(tables_dir, "calls"), recordings_path or table_path(tables_dir, "recordings"), max_files_per_trigger
+    )
+    table = os.path.join(out_root, "table")
+    alerts.write_alerts(calls, recs, table, os.path.join(out_root, "checkpoint"), wait).awaitTermination()
+    return alerts.current_alerts(spark, table)

@@ -24,6 +24,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.functions.times import hour_number
 from callscope.operators.filters import in_time_range, on_days
 from callscope.sources.tables import CALL_COLUMNS
 
@@ -73,28 +74,24 @@ def recording_call_pairs(
     return pairs.select("report_day", *CALL_COLUMNS, "recfilename", "eventdate", *([WEIGHT] if counted else []))
 
 
-def own_calls(recordings: DataFrame, calls: DataFrame) -> DataFrame:
+def own_calls(recordings: DataFrame, calls: DataFrame, columns: Sequence[str] = ("uniqueid",)) -> DataFrame:
     """Every recording with the latest call of its account that had started when it was logged.
 
-    Output: the recording's columns, then uniqueid and callstartdate of its call,
+    Output: the recording's columns, then ``columns`` and callstartdate of its call,
     NULL when there is none. Of calls with the same start, the one with the greatest
-    uniqueid counts (NULL is the smallest).
+    ``columns`` from left to right counts (NULL is the smallest).
 
     Calls and recordings are put in order within one hour of an account, so an
     account with very many rows is spread over many tasks; the latest call of the
     hours before comes from a table with one row per account and hour.
     """
-
-    def hour(at: str):
-        return F.unix_date(F.to_date(at)) * 24 + F.hour(at)
-
-    call = F.struct("callstartdate", "uniqueid")
+    call = F.struct("callstartdate", *columns)
     started = calls.where("accountcode is not null and callstartdate is not null").select(
-        "accountcode", F.col("callstartdate").alias("at"), hour("callstartdate").alias("hour"), call.alias("call")
+        "accountcode", F.col("callstartdate").alias("at"), hour_number("callstartdate").alias("hour"), call.alias("call")
     )
     dated = F.col("accountcode").isNotNull() & F.col("eventdate").isNotNull()
     logged = recordings.where(dated).select(
-        "accountcode", F.col("eventdate").alias("at"), hour("eventdate").alias("hour"), F.struct("recfilename").alias("recording")
+        "accountcode", F.col("eventdate").alias("at"), hour_number("eventdate").alias("hour"), F.struct("recfilename").alias("recording")
     )
     rows = started.unionByName(logged, allowMissingColumns=True)
     so_far = Window.partitionBy("accountcode", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -104,7 +101,7 @@ def own_calls(recordings: DataFrame, calls: DataFrame) -> DataFrame:
     found = rows.withColumn("call", F.max("call").over(so_far)).where("recording is not null").join(hours, ["accountcode", "hour"])
     own = F.coalesce("call", "earlier")
     matched = found.select(
-        "accountcode", "recording.recfilename", F.col("at").alias("eventdate"), own["uniqueid"].alias("uniqueid"), own["callstartdate"].alias("callstartdate")
+        "accountcode", "recording.recfilename", F.col("at").alias("eventdate"), *(own[c].alias(c) for c in (*columns, "callstartdate"))
     )
     return matched.unionByName(recordings.where(~dated).select("accountcode", "recfilename", "eventdate"), allowMissingColumns=True)
 

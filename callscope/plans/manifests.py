@@ -104,12 +104,19 @@ def daily_weighted(
     days = _days(days)
     calls = of_types(tables.calls, types)
     pairs = recording_call_pairs(calls, tables.recordings, days, as_of, counted)
-    rows = with_unit_weight(pairs)
-    rows = attach_agent(rows, tables.agents)
+    return daily_rows(with_unit_weight(pairs), tables, vendor, _match_keys(calls, days))
+
+
+def daily_rows(
+    pairs: DataFrame, tables: CallTables, vendor: str = DEFAULT_VENDOR, keys: DataFrame | None = None, keep: Iterable[str] = ("report_day",)
+) -> DataFrame:
+    """The daily manifest columns of weighted recording/call pairs, after the columns in ``keep``.
+
+    ``keys`` are the calls whose phones the lead lists are cut down to, if any.
+    """
+    rows = attach_agent(pairs, tables.agents)
     rows = attach_campaign(rows, tables.campaigns)
-    rows = attach_history_weight(
-        rows, tables.language_history, keys=_match_keys(calls, days), counts=tables.history_counts
-    )
+    rows = attach_history_weight(rows, tables.language_history, keys=keys, counts=tables.history_counts)
     b = blank_if_missing
     fields = {
         "ticketId": b(F.col("uniqueid")),
@@ -126,7 +133,7 @@ def daily_weighted(
         "DNIS": b(F.col("dnis")),
         "campaign": b(F.col("campaign_name")),
     }
-    return manifest_layout(rows, DAILY_COLUMNS, fields, keep=("report_day",), extra=[F.col(WEIGHT)])
+    return manifest_layout(rows, DAILY_COLUMNS, fields, keep=tuple(keep), extra=[F.col(WEIGHT)])
 
 
 def merchant_weighted(

@@ -47,7 +47,7 @@ TABLE_NAMES: tuple[str, ...] = tuple(DECLARED)
 
 # Change logs: the number, kind, row and time of a change, then the row's columns after it.
 CHANGE_LOGS: dict[str, list[tuple[str, T.DataType]]] = {
-    "call_changes": [("changeid", L), ("op", S), ("rowid", L), ("changed_at", TS), *DECLARED["calls"]],
+    f"{name}_changes": [("changeid", L), ("op", S), ("rowid", L), ("changed_at", TS), *DECLARED[f"{name}s"]] for name in ("call", "recording")
 }
 
 CALL_COLUMNS: list[str] = [name for name, _ in DECLARED["calls"]]
@@ -64,8 +64,9 @@ class SchemaMismatch(ValueError):
 def compare_schema(name: str, actual: T.StructType) -> tuple[list[str], list[str]]:
     """Declared columns that are missing and that are present with another type."""
     present = {f.name: f.dataType for f in actual.fields}
-    missing = [c for c, _ in DECLARED[name] if c not in present]
-    mistyped = [c for c, t in DECLARED[name] if c in present and present[c] != t]
+    declared = declared_schema(name)
+    missing = [f.name for f in declared if f.name not in present]
+    mistyped = [f.name for f in declared if f.name in present and present[f.name] != f.dataType]
     return missing, mistyped
 
 
@@ -110,7 +111,7 @@ def read_table(spark: SparkSession, path: str, name: str, check: bool = True) ->
             raise SchemaMismatch(
                 f"{name} at {path}: missing [{','.join(missing)}], mistyped [{','.join(mistyped)}]"
             )
-    return df.select(*[F.col(c).cast(t) for c, t in DECLARED[name]])
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in declared_schema(name)])
 
 
 # Columns each separately stored lead list must carry; lists are stacked in
