@@ -6,18 +6,29 @@ all steps before. The folder is the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The same rows, read back from the checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
 
-    Where the session names no folder, as in a local trial, a new temporary one
-    is taken.
+    Without one, a session on a single machine gets a new temporary folder. On a
+    cluster that would be a different folder for each executor, so it is an error.
     """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; intermediate tables need a folder that all executors share")
+    return tempfile.mkdtemp(prefix="checkpoints-")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, read back from the checkpoint folder."""
     context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir() and not context.getConf().get("spark.checkpoint.dir"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()

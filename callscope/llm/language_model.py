@@ -197,7 +197,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     Returns doc_id, n_tokens, n_known (tokens that occur in training),
     train_tokens, score, and base_score from word counts alone with a tenth added
     to each. Null texts count as empty: one end token. A null ``learn_from``
-    counts as false.
+    counts as false. Repeated rows are learned from, and come back, each time.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES

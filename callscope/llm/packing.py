@@ -176,6 +176,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     step_group, which holds sequences of one tier and ``STEP_TOKENS`` tokens,
     less in a task's last group. A document's tokens end with id 1, so a null or
     empty text has just that one. A sequence shorter than its tier is padded.
+    Repeated rows are packed each time.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -178,7 +178,7 @@ def quality_verdicts(
     ``judged_chars`` characters on) or ``word_limit`` plus one over the root of the
     number of words (common words, from ``judged_words`` words on; the addition
     is what chance alone puts between a short text and its language). A null text counts as empty and fails. Where no
-    document has a language, only the basic rules apply.
+    document has a language, only the basic rules apply. Repeated rows each come back.
     """
     references = language_references(docs)
 

@@ -237,7 +237,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, learn_from: Column, sample
 
 
 def toxicity_of(text: Column | str, grammar: Grammar) -> Column:
-    """The toxicity (0 to 1) of a text column; null and empty texts get the score of a text without words."""
+    """The toxicity (0 to 1) of a text column, row by row; null and empty texts get the score of a text without words."""
 
     @F.arrow_udf("double")
     def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -249,5 +249,5 @@ def toxicity_of(text: Column | str, grammar: Grammar) -> Column:
 
 
 def drop_toxic(docs: DataFrame, grammar: Grammar, limit: float = 0.3) -> DataFrame:
-    """The documents that score below ``limit``, with all their columns."""
+    """The documents that score below ``limit``, with all their columns; repeated rows all stay or all go."""
     return docs.where(toxicity_of("text", grammar) < limit)
