@@ -100,9 +100,10 @@ def language_references(docs: DataFrame, word_share: float = 0.002) -> Reference
     """
     counted = docs.select("lang", "text").where("lang is not null and text is not null").mapInArrow(_count_language, "lang string, kind int, key long, n long")
     summed = counted.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    # The condition needs the sum, so Spark applies it to the one set of sums instead of counting twice.
+    # The conditions need the sums, so Spark applies them to one set of sums instead of counting for each.
     totals = summed.where("if(kind = 1, n, 0) > 0").select("lang", F.col("n").alias("total"))
-    kept = summed.join(totals, "lang").where((F.col("kind") == 0) | (F.col("kind") == 2) & (F.col("n") >= word_share * F.col("total")))
+    common = F.expr("if(kind = 2, n, 0)") >= F.greatest(F.lit(1), word_share * F.col("total"))
+    kept = summed.join(totals, "lang").where(F.expr("if(kind = 0, n, 0) > 0") | common)
     rows = kept.orderBy("lang", "kind", "key").collect()
     langs = sorted({r.lang for r in rows})
     common = np.unique(np.array([r.key for r in rows if r.kind == 2], np.int64).view(np.uint64))
