@@ -17,10 +17,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructField, StructType
 
 from callscope.functions.times import as_date, report_day
-from callscope.operators.filters import INBOUND_OUTBOUND
+from callscope.operators.filters import INBOUND_OUTBOUND, on_days
 from callscope.operators.joins import own_calls
 from callscope.operators.joins import recording_call_pairs as pair_recordings
 from callscope.plans import audits, columns, history, lookups, manifests, profiles, selections, traffic, volumes
@@ -28,7 +28,8 @@ from callscope.plans import recordings as recording_plans
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
 from callscope.session import work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
-from callscope.sinks.day_table import day_table_schema, last_runs, publish_days, quarantine, read_days, read_published
+from callscope.sinks.day_table import day_table_schema, last_runs, publish_days, published_days, quarantine, read_days, read_published
+from callscope.sinks.phone_table import PHONE, write_by_phone
 from callscope.sources.csv_manifests import read_csv_manifests
 from callscope.sources.tables import TABLE_NAMES, load_tables, read_table, require_valid_inputs, schema_report, table_path
 from callscope.streaming import alerts, call_log
@@ -37,10 +38,13 @@ from callscope.streaming import manifests as streams
 log = logging.getLogger(__name__)
 
 DEFAULT_DAY = dt.date(2024, 1, 15)
+DEFAULT_CHANGES = ("2024-01-16 00:00:00", "2024-01-17 00:00:00")
 DEFAULT_RANGE = ("2024-01-15 00:00:00", "2024-01-16 00:00:00")
 
 DAILY_TABLES = ("calls", "recordings", "agents", "campaigns", "language_history")
 MERCHANT_TABLES = ("calls", "recordings", "agents", "merchant_history")
+# What the daily summaries of callers hold besides their day.
+CALLER_SUMMARY = StructType([StructField("calls", LongType()), StructField("callers", BinaryType())])
 DISPOSITION_TABLES = ("calls", "recordings", "agents", "campaigns", "language_history", "dispositions", "crm")
 
 
@@ -172,10 +176,17 @@ def disposition_manifest(spark: SparkSession, tables_dir, day=DEFAULT_DAY, vendo
 def _publish_and_read(
     spark: SparkSession, tables, backfill, days: Iterable | None, vendor: str, table: str, columns: Sequence[str], all_days: bool = False
 ) -> DataFrame:
-    """Publish ``days`` of a manifest (all call days when None) and return their rows, or those of all days."""
+    """Publish ``days`` of a manifest and return their rows, or those of all days.
+
+    None stands for all call days, and for the days published before, which are emptied
+    where their calls have gone.
+    """
     days = None if days is None else [as_date(d) for d in days]
     df = backfill(tables, days, vendor)
-    covered = volumes.call_days(tables.calls) if days is None else spark.createDataFrame([(d,) for d in days], "report_day date")
+    if days is None:
+        covered = volumes.call_days(tables.calls).union(published_days(spark, table))
+    else:
+        covered = spark.createDataFrame([(d,) for d in days], "report_day date")
     publish_days(df, covered, table)
     row_schema = StructType([f for f in df.schema.fields if f.name != "report_day"])
     rows = read_published(spark, table, row_schema).select("report_day", *[F.col(f"`{c}`") for c in columns])
@@ -466,6 +477,33 @@ def approx_distinct_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.approx_distinct_callers(_table(spark, tables_dir, "calls"))
 
 
+def caller_summaries(spark: SparkSession, tables_dir: str, days: Iterable | None = None, out_root: str | None = None) -> DataFrame:
+    """Store the calls and a sketch of the callers of ``days`` (every call day when None) in the
+    versioned day table at ``out_root``, and return those of all its days."""
+    table = _out(spark, out_root, "caller_summaries")
+    calls = _table(spark, tables_dir, "calls")
+    days = None if days is None else [as_date(d) for d in days]
+    found = profiles.caller_summaries(calls if days is None else on_days(calls, "callstartdate", days))
+    covered = volumes.call_days(calls).union(published_days(spark, table)) if days is None else spark.createDataFrame([(d,) for d in days], "report_day date")
+    publish_days(found, covered, table)
+    return read_published(spark, table, CALLER_SUMMARY)
+
+
+def callers_in_period(spark: SparkSession, tables_dir: str, periods: Iterable | None = None, table: str | None = None) -> DataFrame:
+    """Calls and estimated distinct callers of any periods, from stored daily summaries.
+
+    ``periods`` are pairs of a first and a last day; without them, every stored day and the
+    six before it make one. ``table`` is kept by :func:`caller_summaries`, and no call is
+    read again; without one, the summaries of all days are stored first.
+    """
+    summaries = read_published(spark, table, CALLER_SUMMARY) if table else caller_summaries(spark, tables_dir)
+    if periods is None:
+        spans = summaries.select(F.date_sub("report_day", 6).alias("first_day"), F.col("report_day").alias("last_day"))
+    else:
+        spans = spark.createDataFrame([(as_date(a), as_date(b)) for a, b in periods], "first_day date, last_day date")
+    return profiles.callers_in_periods(summaries, spans)
+
+
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.approx_duration_quantiles(_table(spark, tables_dir, "calls"))
 
@@ -503,6 +541,11 @@ def campaign_day_counts(spark: SparkSession, tables_dir, days: Iterable | None =
     return volumes.campaign_day_counts(_tables(spark, tables_dir, DAILY_TABLES), days, vendor)
 
 
+def volume_totals(spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR) -> DataFrame:
+    """Daily manifest rows per report day, campaign and agent, with the totals over any of the three (NULL there)."""
+    return volumes.volume_totals(_tables(spark, tables_dir, DAILY_TABLES), days, vendor)
+
+
 def merchant_id_coverage(spark: SparkSession, tables_dir, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     return volumes.merchant_id_coverage(_tables(spark, tables_dir, MERCHANT_TABLES), days, vendor)
 
@@ -541,6 +584,34 @@ def manifest_as_known_at(spark: SparkSession, tables_dir, vendor: str = DEFAULT_
     return history.manifest_as_known_at(tables, *changes, vendor)
 
 
+def manifest_changes(
+    spark: SparkSession, tables_dir, since=DEFAULT_CHANGES[0], until=DEFAULT_CHANGES[1], vendor: str = DEFAULT_VENDOR
+) -> DataFrame:
+    """Rows that the daily manifests gain and lose from the changes logged after ``since``, up to ``until`` (None: all)."""
+    tables = _tables(spark, tables_dir, ("agents", "campaigns", "language_history"))
+    changes = [_table(spark, tables_dir, name) for name in ("call_changes", "recording_changes")]
+    return history.manifest_changes(tables, *changes, since, until, vendor)
+
+
+def phone_manifest_history(
+    spark: SparkSession, tables_dir, phones: Iterable[str] | None = None, vendor: str = DEFAULT_VENDOR, table: str | None = None
+) -> DataFrame:
+    """All daily manifest rows of some phones, over all days: report_day and the manifest's columns.
+
+    ``phones`` defaults to those of customers with an open ticket. ``table`` holds the manifest
+    rows by phone; without one, they are first written to a new one.
+    """
+    schema = StructType([StructField("report_day", DateType()), *(StructField(c, StringType()) for c in DAILY_COLUMNS)])
+    if table is None:
+        table = os.path.join(work_folder(spark, "phone_manifest_history"), "by_phone")
+        write_by_phone(manifests.daily_backfill(_tables(spark, tables_dir, DAILY_TABLES), None, vendor), table)
+    rows = spark.read.schema(schema).parquet(table)
+    if phones is not None:
+        return rows.where(F.col(PHONE).isin(list(phones)))
+    waiting = _table(spark, tables_dir, "crm").where("status = 'OPEN'")
+    return rows.join(waiting, F.col(PHONE) == F.col("phone1"), "left_semi")
+
+
 # --- streaming --------------------------------------------------------------------
 
 

@@ -18,6 +18,8 @@ from callscope.operators.reduce import top_k
 
 # Relative standard deviation for distinct-phone estimates (error well inside 5%).
 CALLERS_RSD = 0.01
+# Size of the kept caller sketches: 2^14 registers, a standard error of 0.8 %.
+SKETCH_LOG2 = 14
 # Accuracy of the duration quantile digest: rank error about n / 10000.
 QUANTILE_ACCURACY = 10000
 # Items tracked by the frequent-phone sketch; its count error stays near
@@ -108,6 +110,27 @@ def approx_distinct_callers(calls: DataFrame, rsd: float = CALLERS_RSD) -> DataF
     )
 
 
+def caller_summaries(calls: DataFrame) -> DataFrame:
+    """Per report day: its calls and a mergeable sketch of their distinct phone numbers (``callers``, up to 16 KB)."""
+    days = _by_call_day(calls).groupBy(F.col("call_day").alias("report_day"))
+    return days.agg(F.count(F.lit(1)).alias("calls"), F.hll_sketch_agg("phonenumber", SKETCH_LOG2).alias("callers"))
+
+
+def callers_in_periods(summaries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Calls and estimated distinct callers from ``first_day`` to ``last_day`` of every period, both days included.
+
+    Only the daily ``summaries`` (see :func:`caller_summaries`) are read. A period without
+    calls, or one that ends before it starts, has 0 of both.
+    """
+    periods = periods.select("first_day", "last_day").distinct()
+    days = periods.where("first_day <= last_day").select("*", F.explode(F.sequence("first_day", "last_day")).alias("report_day"))
+    merged = days.join(summaries, "report_day").groupBy("first_day", "last_day").agg(
+        F.sum("calls").alias("calls"), F.hll_sketch_estimate(F.hll_union_agg("callers")).alias("callers_estimate")
+    )
+    found = periods.join(merged, ["first_day", "last_day"], "left")
+    return found.na.fill(0, ["calls", "callers_estimate"])
+
+
 def approx_duration_quantiles(calls: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per call day: estimated p50, p90 and p99 duration of inbound and outbound calls.
 

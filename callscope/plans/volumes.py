@@ -76,6 +76,18 @@ def campaign_day_counts(tables: CallTables, days: Iterable | None = None, vendor
     return _volume_by(tables, "campaign", days, vendor)
 
 
+def volume_totals(tables: CallTables, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR) -> DataFrame:
+    """Daily manifest rows per report day, campaign and agent, with the totals over any of the three.
+
+    Output: report_day, campaign, agentID, rows. NULL stands for all days, campaigns or
+    agents; a missing name is '', as the manifest prints it. The rows are counted per day,
+    campaign and agent first, so the totals add up these counts only.
+    """
+    weighted = daily_weighted(tables, None if days is None else list(days), vendor, counted=True)
+    counts = weighted.groupBy("report_day", "campaign", "agentID").agg(F.sum(WEIGHT).alias("rows"))
+    return counts.cube("report_day", "campaign", "agentID").agg(F.sum("rows").cast("long").alias("rows"))
+
+
 def merchant_id_coverage(tables: CallTables, days: Iterable | None = None, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """Per call day: merchant manifest rows and those carrying a merchant id (0 and 0 for empty days)."""
     days = None if days is None else list(days)
@@ -101,7 +113,13 @@ def manifest_run_diff(earlier: DataFrame, later: DataFrame, columns: Iterable[st
     they are shuffled.
     """
     cols = [F.col(f"`{c}`") for c in columns or earlier.columns]
-    both = later.select(*cols, F.lit(1).alias("_copies")).unionByName(earlier.select(*cols, F.lit(-1).alias("_copies")))
-    changed = both.groupBy(*cols).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
+    both = later.select(*cols, F.lit(1).alias(WEIGHT)).unionByName(earlier.select(*cols, F.lit(-1).alias(WEIGHT)))
+    return net_changes(both)
+
+
+def net_changes(rows: DataFrame) -> DataFrame:
+    """What is left of rows gained (positive ``weight``) and lost (negative): change, the rows' columns, copies."""
+    cols = [F.col(f"`{c}`") for c in rows.columns if c != WEIGHT]
+    changed = rows.groupBy(*cols).agg(F.sum(WEIGHT).alias("_copies")).where("_copies != 0")
     change = F.when(F.col("_copies") > 0, F.lit("added")).otherwise(F.lit("lost"))
     return changed.select(change.alias("change"), *cols, F.abs("_copies").cast("long").alias("copies"))

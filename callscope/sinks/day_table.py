@@ -96,6 +96,19 @@ def publish_days(df: DataFrame, days: DataFrame, table: str, partition: str = PA
     return run
 
 
+def published_days(spark: SparkSession, table: str, partition: str = PARTITION) -> DataFrame:
+    """Every day that a run has published in the versioned table; none where there is no table yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        markers = spark.read.schema(f"{partition} date, {RUN} string").parquet(f"{table}/{MARKERS}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{partition} date")
+    return markers.select(partition).distinct()
+
+
 def read_published(spark: SparkSession, table: str, row_schema: StructType, partition: str = PARTITION) -> DataFrame:
     """The current rows of every published day (``row_schema`` without ``report_day``).
 

@@ -147,6 +147,16 @@ def read_lead_lists(spark: SparkSession, paths, name: str) -> DataFrame:
     return stacked.select(*[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in DECLARED[name]])
 
 
+def require_known_lists(merchant_history: DataFrame) -> DataFrame:
+    """The merchant lead rows, stopping any run that reads one of a list whose priority the reports don't know.
+
+    The check is part of the column, so no reader can skip the rows of such a list unseen.
+    """
+    shard = F.col("shard")
+    unknown = F.raise_error(F.concat(F.lit("merchant_history holds a list without a priority: shard "), F.coalesce(shard.cast("string"), F.lit("NULL"))))
+    return merchant_history.withColumn("shard", F.when(shard.between(0, MERCHANT_LISTS - 1), shard).otherwise(unknown.cast("long")))
+
+
 @dataclass(frozen=True)
 class CallTables:
     """The inputs of the reports. Tables a report does not read may be None."""
@@ -184,7 +194,8 @@ def load_tables(
     or a mapping from table name to path, so each report (or each table) can
     come from its own source. In a mapping, a lead-list table may instead be
     given as a list of paths, one per list in priority order, which are
-    stacked (see :func:`read_lead_lists`).
+    stacked (see :func:`read_lead_lists`). Merchant lists beyond the ten
+    known ones stop the run that reads them.
     """
     loaded = {}
     for name in names:
@@ -193,6 +204,8 @@ def load_tables(
             loaded[name] = read_lead_lists(spark, path, name)
         else:
             loaded[name] = read_table(spark, path, name, check=check)
+    if "merchant_history" in loaded:
+        loaded["merchant_history"] = require_known_lists(loaded["merchant_history"])
     return CallTables(**loaded)
 
 

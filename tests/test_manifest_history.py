@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -43,3 +44,19 @@ def test_periods_of_changes_out_of_order(spark):
     rows = [(1, "I", 1, at[1], "a", "f", None), (2, "U", 1, at[3], "b", "f", None), (3, "D", 1, at[4], None, None, None), (4, "I", 2, at[5], "c", "f", None), (5, "U", 2, at[2], "d", "f", None), (6, None, 3, at[0], "e", None, None)]
     found = standing_rows(spark.createDataFrame(rows, declared_schema("recording_changes")))
     assert_same_bag(found.select("accountcode", "from_", "until").collect(), [("a", at[1], at[3]), ("b", at[3], at[4]), ("d", at[2], None), ("e", at[0], None)])
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_changes_lead_from_one_moment_to_another(spark, scale):
+    folder = tables_dir(scale)
+    found = jobs.manifest_as_known_at(spark, folder).collect()
+    moments = sorted({r.known_from for r in found} | {r.known_until for r in found if r.known_until})
+
+    def known(at):
+        return Counter(tuple(r[2:]) for r in found if r.known_from <= at and (r.known_until is None or r.known_until > at))
+
+    for since, until in ((moments[len(moments) // 3], moments[len(moments) // 2]), (moments[0] - dt.timedelta(days=1), None)):
+        before, after = known(since), known(until or moments[-1])
+        want = [("added", *row, n) for row, n in (after - before).items()] + [("lost", *row, n) for row, n in (before - after).items()]
+        assert want
+        assert_same_bag(jobs.manifest_changes(spark, folder, since, until).collect(), want)

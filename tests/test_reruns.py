@@ -67,3 +67,26 @@ def test_times_skipped_by_a_clock_change_print_unchanged(spark):
         assert tuple(spark.range(1).select(seconds_text(at), full_text(at)).first()) == ("2024-03-10 02:30:00", "2024-03-10 02:30:00.040500")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_full_backfill_empties_days_without_calls(spark, scratch):
+    table = scratch + "/days"
+    day = dt.date(2024, 1, 15)
+    before = jobs.daily_manifest_backfill(spark, tables_dir("sf0.001"), out_root=table).groupBy("report_day").count().collect()
+    folder = _copy(spark, scratch, lambda calls: calls.where(F.to_date("callstartdate") != F.lit(day)))
+    after = jobs.daily_manifest_backfill(spark, folder, out_root=table).groupBy("report_day").count().collect()
+    assert day in {r.report_day for r in before}
+    assert set(after) == {r for r in before if r.report_day != day}
+
+
+def test_an_unknown_merchant_list_stops_the_report(spark, scratch):
+    # A made-up eleventh list, in a file of its own so that a reader could skip it.
+    paths = {name: f"{tables_dir('sf0.001')}/{name}.parquet" for name in jobs.MERCHANT_TABLES}
+    leads = spark.read.parquet(paths["merchant_history"])
+    leads.write.parquet(scratch + "/leads")
+    paths["merchant_history"] = scratch + "/leads"
+    rows = jobs.merchant_manifest(spark, paths).count()
+    assert rows == jobs.merchant_manifest(spark, tables_dir("sf0.001")).count() > 0
+    leads.withColumn("shard", F.lit(10).cast("long")).write.mode("append").parquet(scratch + "/leads")
+    with pytest.raises(Exception, match="list without a priority: shard 10"):
+        jobs.merchant_manifest(spark, paths).collect()

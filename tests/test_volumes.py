@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from callscope import jobs
-from callscope.plans import volumes
+from callscope.plans import manifests, volumes
+from callscope.sources.tables import load_tables
 
-from conftest import tables_dir
+from conftest import assert_same_bag, tables_dir
 from golden import golden_tables, write_golden
 
 DAY = dt.date(2024, 1, 15)
@@ -60,3 +63,11 @@ def test_a_rerun_adds_and_loses_rows(spark, scratch):
     diff = jobs.manifest_run_diff(spark, None, DAY, table=scratch + "/days")
     assert _rows(diff.select("change", "ticketId", "copies")) == [("added", "u33", 1), ("lost", "1700000000.1", 1), ("lost", "u3", 1)]
     assert jobs.manifest_run_diff(spark, before, DAY, earlier_run="2024-01-15 10:00:00").select("change", "ticketId").collect() == [("added", "u3")]
+
+
+def test_totals_over_days_campaigns_and_agents(spark, tables):
+    assert {(None, None, None, 4), (DAY, None, None, 4), (None, "", None, 1), (None, None, "", 1), (DAY, "Support", None, 3)} <= set(map(tuple, volumes.volume_totals(tables).collect()))
+    folder = tables_dir("sf0.001")
+    rows = manifests.daily_backfill(load_tables(spark, folder, jobs.DAILY_TABLES)).select("report_day", "campaign", "agentID").collect()
+    want = Counter(tuple(v if kept else None for v, kept in zip(r, keep)) for r in rows for keep in itertools.product((True, False), repeat=3))
+    assert_same_bag(jobs.volume_totals(spark, folder).collect(), [(*k, n) for k, n in want.items()])
