@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -37,6 +38,26 @@ def test_late_changes_neither_undo_nor_revive(spark, scratch):
     assert sync() == [(1, 5, "a2"), (3, 9, None), (4, 8, "kept: only D removes")]
 
 
+def test_few_changes_leave_the_full_copy_as_it_is(spark, scratch):
+    log, out = scratch + "/log", scratch + "/out"
+
+    def sync():
+        rows = jobs.call_log_sync(spark, scratch, changes_path=log, out_root=out)
+        return {r.rowid: r.uniqueid for r in rows.collect()}, len(os.listdir(out + "/table/copies"))
+
+    _log(spark, log, *((n, "I", n, "first") for n in range(30)))
+    want = dict.fromkeys(range(30), "first")
+    assert sync() == (want, 1)
+    _log(spark, log, (40, "U", 3, "second"), (41, "D", 4, None))
+    want[3] = "second"
+    del want[4]
+    assert sync() == (want, 1)
+    _log(spark, log, (39, "U", 4, "too late"), (42, "U", 5, "third"))
+    want[5] = "third"
+    assert sync() == (want, 2)
+    assert sync() == (want, 2)
+
+
 def test_csv_fields_survive_a_round_trip(spark, scratch):
     """Texts made up to need every kind of quoting, with line breaks at block ends."""
     rows = [
