@@ -8,7 +8,6 @@ from callscope.functions.text import (
     csv_field,
     csv_record,
     file_name,
-    first_present,
     scrub_reference,
     strip_whitespace,
     ticket_fallback,
@@ -28,7 +27,6 @@ __all__ = [
     "elapsed",
     "elapsed_or_zero",
     "file_name",
-    "first_present",
     "full_text",
     "report_day",
     "scrub_reference",

@@ -68,11 +68,6 @@ def call_direction(calltype: Column) -> Column:
     )
 
 
-def first_present(*cols: Column) -> Column:
-    """First non-NULL value in priority order; '' counts as present."""
-    return F.coalesce(*cols)
-
-
 def ticket_fallback(ticket: Column, call_id: Column) -> Column:
     """The CRM ticket when there is one, else the call id, both as text."""
     return F.coalesce(ticket.cast("string"), call_id.cast("string"))

@@ -1,6 +1,6 @@
 """Relational building blocks of the reports."""
 
-from callscope.operators.filters import in_time_range, key_present, not_of_type, of_types, on_day, on_days
+from callscope.operators.filters import in_time_range, not_of_type, of_types, on_day, on_days
 from callscope.operators.joins import (
     attach_agent,
     attach_campaign,
@@ -18,7 +18,7 @@ from callscope.operators.joins import (
     with_unit_weight,
 )
 from callscope.operators.layout import manifest_layout, placeholder_columns, project_fields
-from callscope.operators.reduce import duplicates, observe_rows, one_per_key, row_count, stack_lists, top_k
+from callscope.operators.reduce import duplicates, observe_rows, stack_lists, top_k
 
 __all__ = [
     "attach_agent",
@@ -32,7 +32,6 @@ __all__ = [
     "expand_weights",
     "history_counts",
     "in_time_range",
-    "key_present",
     "manifest_layout",
     "merchant_fanout",
     "merchant_weights",
@@ -41,11 +40,9 @@ __all__ = [
     "of_types",
     "on_day",
     "on_days",
-    "one_per_key",
     "placeholder_columns",
     "project_fields",
     "recording_call_pairs",
-    "row_count",
     "stack_lists",
     "ticket_per_phone",
     "top_k",

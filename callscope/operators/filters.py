@@ -7,7 +7,6 @@ when a table is stored by day, prune partitions.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -56,14 +55,3 @@ def of_types(df: DataFrame, types: Sequence[str] = INBOUND_OUTBOUND, column: str
 def not_of_type(df: DataFrame, excluded: str = "IN", column: str = "calltype") -> DataFrame:
     """Rows with a non-NULL type other than ``excluded`` (exact comparison)."""
     return df.where(F.col(column) != F.lit(excluded))
-
-
-def key_present(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is not NULL ('' is kept)."""
-    return df.where(F.col(column).isNotNull())
-
-
-def day_list(start: dt.date | str, end: dt.date | str) -> list[dt.date]:
-    """Every calendar day from ``start`` to ``end`` inclusive."""
-    a, b = as_date(start), as_date(end)
-    return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]

@@ -9,28 +9,12 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
-def one_per_key(df: DataFrame, key: str, value: str, count_as: str | None = None) -> DataFrame:
-    """One row per non-NULL ``key`` keeping the smallest non-NULL ``value`` (NULL if none).
-
-    A plain aggregate, so it combines map-side; optionally counts the rows per key.
-    """
-    aggs = [F.min(value).alias(value)]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-
-
 def stack_lists(frames: Sequence[DataFrame], shard: str = "shard") -> DataFrame:
     """``UNION ALL`` of same-shaped lead lists, tagging each row with its list position."""
     tagged = [f.withColumn(shard, F.lit(i).cast("long")) for i, f in enumerate(frames)]
     return reduce(DataFrame.unionByName, tagged)
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """The number of rows, as a one-row DataFrame (``rows``)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def observe_rows(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
     """Attach a row counter that is filled in by whatever action runs ``df`` (e.g. a write)."""
     obs = Observation(name)
