@@ -26,7 +26,7 @@ from callscope.operators.joins import recording_call_pairs as pair_recordings
 from callscope.plans import audits, columns, history, lookups, manifests, profiles, selections, traffic, volumes
 from callscope.plans import recordings as recording_plans
 from callscope.plans.manifests import DAILY_COLUMNS, DEFAULT_VENDOR, DISPOSITION_COLUMNS, MERCHANT_COLUMNS, START
-from callscope.session import work_folder
+from callscope.session import case_sensitive_session, work_folder
 from callscope.sinks.csv_manifest import run_folder, write_manifest_csv
 from callscope.sinks.day_table import day_table_schema, last_runs, publish_days, published_days, quarantine, read_days, read_published
 from callscope.sinks.phone_table import PHONE, write_by_phone
@@ -95,7 +95,12 @@ def calls_by_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def call_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return columns.call_directions(_table(spark, tables_dir, "calls"))
+    """calltype and its direction word callType, in a session that tells the two names apart.
+
+    The result can be written as it is. Spark reads such files back only with
+    ``spark.sql.caseSensitive`` on; the caller's session keeps its own setting.
+    """
+    return columns.call_directions(_table(case_sensitive_session(spark), tables_dir, "calls"))
 
 
 def call_duration_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

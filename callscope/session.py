@@ -56,6 +56,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` with the same settings, where column names may differ in case only."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.caseSensitive", "true")
+    return sibling
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -7,8 +7,9 @@ import inspect
 import pytest
 
 from callscope import jobs
+from callscope.session import case_sensitive_session
 
-from conftest import tables_dir
+from conftest import assert_same_bag, tables_dir
 
 BATCH_JOBS = [
     n for n, f in vars(jobs).items()
@@ -48,3 +49,13 @@ def test_one_day_cuts_lead_lists_before_aggregating(spark):
     assert "LeftSemi" in text
     text = plan_text(jobs.daily_manifest(spark, tables_dir("sf0.001")))
     assert "LeftSemi" in text and "partial_count" in text
+
+
+def test_call_directions_can_be_written(spark, scratch):
+    before = spark.conf.get("spark.sql.caseSensitive")
+    found = jobs.call_directions(spark, tables_dir("sf0.001"))
+    assert found.columns == ["calltype", "callType"]
+    found.write.parquet(scratch + "/directions")
+    written = case_sensitive_session(spark).read.parquet(scratch + "/directions")
+    assert_same_bag(written.collect(), found.collect())
+    assert spark.conf.get("spark.sql.caseSensitive") == before
