@@ -153,6 +153,15 @@ def _restrict(table: DataFrame, column: str, keys: DataFrame | None, key_column:
     return table.join(probe, F.col(column) == F.col(f"_keys_{column}"), "left_semi")
 
 
+def _hashed(per_phone: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Ask for a hash join with ``per_phone`` (one row per phone) when calls of all days are joined to it.
+
+    A placeholder phone can hold a tenth of all calls, and they meet in one task. A
+    sort-merge join would sort them there; a hash join keeps only its share of ``per_phone``.
+    """
+    return per_phone.hint("shuffle_hash") if keys is None else per_phone
+
+
 def history_counts(language_history: DataFrame, keys: DataFrame | None = None, key_column: str = "phonenumber") -> DataFrame:
     """Number of lead-list rows per phone ``t1`` over all lists (partial aggregation map-side)."""
     h = language_history.where(F.col("t1").isNotNull()).select("t1")
@@ -178,7 +187,7 @@ def attach_history_weight(
     ``counts`` supplies an already computed :func:`history_counts`.
     """
     counts = counts if counts is not None else history_counts(language_history, keys, phone)
-    counts = counts.select(F.col("t1").alias(match), "history_rows")
+    counts = _hashed(counts, keys).select(F.col("t1").alias(match), "history_rows")
     out = df.join(counts, F.col(phone) == F.col(match), "left")
     return out.withColumn(WEIGHT, F.col(WEIGHT) * F.coalesce(F.col("history_rows"), F.lit(1))).drop("history_rows")
 

@@ -117,14 +117,23 @@ def release(tables: CallTables) -> None:
             df.unpersist()
 
 
+def _spread(weighted: DataFrame) -> DataFrame:
+    """Deal weighted manifest rows evenly over the tasks that expand, sort and write them.
+
+    The joins leave all rows of a placeholder phone in one task, and streams
+    have no adaptive execution that would divide them.
+    """
+    return weighted.repartition("key1", "fileName", "CREATED")
+
+
 def daily_manifest_stream(tables: CallTables, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """Daily manifest rows with report_day in front, from streaming calls and recordings."""
-    return expand_weights(daily_weighted(tables, None, vendor)).select("report_day", *DAILY_COLUMNS)
+    return expand_weights(_spread(daily_weighted(tables, None, vendor))).select("report_day", *DAILY_COLUMNS)
 
 
 def merchant_manifest_stream(tables: CallTables, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """Merchant manifest rows with report_day in front, from streaming calls and recordings."""
-    return expand_weights(merchant_weighted(tables, None, vendor)).select("report_day", *MERCHANT_COLUMNS)
+    return expand_weights(_spread(merchant_weighted(tables, None, vendor))).select("report_day", *MERCHANT_COLUMNS)
 
 
 def disposition_manifest_stream(tables: CallTables, vendor: str = DEFAULT_VENDOR) -> DataFrame:

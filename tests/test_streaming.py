@@ -8,6 +8,8 @@ import os
 import shutil
 import time
 
+from pyspark.sql import functions as F
+
 from callscope import jobs
 from callscope.plans import manifests
 from callscope.sources.tables import load_tables
@@ -123,3 +125,20 @@ def test_streaming_disposition_manifest_resumes_to_the_backfill(spark, scratch):
     want = manifests.disposition_backfill(load_tables(spark, src, jobs.DISPOSITION_TABLES))
     assert got.columns == want.columns
     assert _bag(got) == _bag(want)
+
+
+def _files_of_commonest_phone(spark, job, out):
+    """Rows of the commonest phone on its busiest day, and their files, with lead lists too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        table = job(spark, tables_dir("sf0.01"), out_root=out)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    rows = table.withColumn("file", F.input_file_name()).groupBy("report_day", "ANI").agg(F.count("*").alias("n"), F.countDistinct("file").alias("files"))
+    return rows.where("ANI != ''").orderBy(F.desc("n")).first()
+
+
+def test_streaming_daily_manifest_divides_a_placeholder_phone(spark, scratch):
+    found = _files_of_commonest_phone(spark, jobs.streaming_daily_manifest, scratch + "/out")
+    assert found.n > 20 and found.files > 1
