@@ -609,11 +609,12 @@ def phone_manifest_history(
     schema = StructType([StructField("report_day", DateType()), *(StructField(c, StringType()) for c in DAILY_COLUMNS)])
     if table is None:
         table = os.path.join(work_folder(spark, "phone_manifest_history"), "by_phone")
-        write_by_phone(manifests.daily_backfill(_tables(spark, tables_dir, DAILY_TABLES), None, vendor), table)
+        write_by_phone(manifests.daily_weighted(_tables(spark, tables_dir, DAILY_TABLES), None, vendor), table)
     rows = spark.read.schema(schema).parquet(table)
     if phones is not None:
         return rows.where(F.col(PHONE).isin(list(phones)))
-    waiting = _table(spark, tables_dir, "crm").where("status = 'OPEN'")
+    # Hashing the customers' phones spares the join from sorting all rows of a placeholder number in one task.
+    waiting = _table(spark, tables_dir, "crm").where("status = 'OPEN'").select("phone1").hint("shuffle_hash")
     return rows.join(waiting, F.col(PHONE) == F.col("phone1"), "left_semi")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from callscope.operators.joins import expand_weights, with_unit_weight
+
 PHONE = "ANI"
 
 
@@ -12,6 +14,7 @@ def write_by_phone(rows: DataFrame, table: str) -> None:
 
     Each file holds a range of phones and a Bloom filter of them, so readers skip what can't
     hold the phones they ask for. A placeholder number with very many rows is divided by call start.
+    Rows with a ``weight`` are copied that many times after they are sorted, so no task sorts copies.
     """
-    ordered = rows.repartitionByRange(PHONE, "CREATED").sortWithinPartitions(PHONE, "CREATED")
-    ordered.write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{PHONE}", "true").parquet(table)
+    ordered = with_unit_weight(rows).repartitionByRange(PHONE, "CREATED").sortWithinPartitions(PHONE, "CREATED")
+    expand_weights(ordered).write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{PHONE}", "true").parquet(table)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from callscope import jobs
-from callscope.plans.manifests import daily_backfill
+from callscope.plans.manifests import daily_backfill, daily_weighted
 from callscope.plans.profiles import callers_in_periods, caller_summaries
 from callscope.sinks.phone_table import write_by_phone
 from callscope.sources.tables import declared_schema, load_tables
@@ -79,3 +79,15 @@ def test_a_file_holds_one_range_of_phones(spark, scratch):
     ranges = sorted((r[1], r[2]) for r in files)
     assert len(ranges) > 4 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert max(r[3] for r in files) < 20000
+
+
+def test_copies_are_made_after_sorting(spark, scratch):
+    tables = load_tables(spark, tables_dir("sf0.001"), jobs.DAILY_TABLES)
+    write_by_phone(daily_weighted(tables), scratch + "/by_phone")
+    assert_same_bag(spark.read.parquet(scratch + "/by_phone").collect(), daily_backfill(tables).collect())
+
+
+def test_rows_of_a_placeholder_phone_are_not_sorted_to_find_customers(spark):
+    found = jobs.phone_manifest_history(spark, tables_dir("sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
