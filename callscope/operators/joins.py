@@ -217,7 +217,7 @@ def attach_ticket(
     ``keys`` limits CRM to phones that can match; ``tickets`` supplies an
     already computed :func:`ticket_per_phone`.
     """
-    tickets = (tickets if tickets is not None else ticket_per_phone(crm, keys, phone)).select(
+    tickets = _hashed(tickets if tickets is not None else ticket_per_phone(crm, keys, phone), keys).select(
         F.col("phone1").alias("_ticket_phone"), F.col("ticketid").alias(name)
     )
     return df.join(tickets, F.col(phone) == F.col("_ticket_phone"), "left").drop("_ticket_phone")

@@ -141,7 +141,7 @@ def disposition_manifest_stream(tables: CallTables, vendor: str = DEFAULT_VENDOR
 
     A stream has no global order; readers order a day's rows by CREATED.
     """
-    rows = expand_weights(disposition_weighted(tables, None, vendor))
+    rows = expand_weights(_spread(disposition_weighted(tables, None, vendor)))
     return rows.select("report_day", *[F.col(f"`{c}`") for c in DISPOSITION_COLUMNS])
 
 

@@ -142,3 +142,8 @@ def _files_of_commonest_phone(spark, job, out):
 def test_streaming_daily_manifest_divides_a_placeholder_phone(spark, scratch):
     found = _files_of_commonest_phone(spark, jobs.streaming_daily_manifest, scratch + "/out")
     assert found.n > 20 and found.files > 1
+
+
+def test_streaming_disposition_manifest_divides_a_placeholder_phone(spark, scratch):
+    found = _files_of_commonest_phone(spark, jobs.streaming_disposition_manifest, scratch + "/out")
+    assert found.n > 20 and found.files > 1
